@@ -1,0 +1,15 @@
+"""DuckDB reference SQL, one file per query named for what it computes, used by the tests to check
+the Spark jobs. Each statement runs over the tables registered as views under their names."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    """query name -> SQL text, for every ``.sql`` file in this folder."""
+    out = {}
+    for entry in sorted(resources.files(__name__).iterdir(), key=lambda e: e.name):
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return out
