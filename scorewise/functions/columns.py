@@ -1,8 +1,14 @@
 """Row-local column expressions. Everything here is a built-in Spark expression, so it fuses into
-one whole-stage-codegen projection and never leaves the JVM."""
+one whole-stage-codegen projection and never leaves the JVM.
+
+Expressions are written as Spark SQL text and turned into a ``Column`` with one ``expr`` call:
+building the same tree node by node from Python costs one gateway round trip per node, which for
+the wide when-chains used here would dominate the job on small inputs.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -11,123 +17,143 @@ from pyspark.sql import functions as F
 from .. import config as C
 
 
-def col_or(c: str | Column) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+# -- SQL literal helpers --------------------------------------------------------------------------
+def dlit(x: float | None) -> str:
+    """An exact DOUBLE literal (Spark reads an undecorated 0.1 as a DECIMAL)."""
+    if x is None:
+        return "CAST(NULL AS DOUBLE)"
+    x = float(x)
+    if math.isnan(x):
+        return "CAST('NaN' AS DOUBLE)"
+    if math.isinf(x):
+        return "CAST('Infinity' AS DOUBLE)" if x > 0 else "CAST('-Infinity' AS DOUBLE)"
+    return f"({repr(x)}D)" if "e" in repr(x) or "." in repr(x) else f"({repr(x)}.0D)"
 
 
-def clip(c: Column, lo: float, hi: float) -> Column:
-    """Clip to [lo, hi], keeping null (Spark's least/greatest would turn null into a bound)."""
-    return F.when(c.isNull(), F.lit(None)).when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
+def slit(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def row_mean(cols: Sequence[str]) -> Column:
-    """Mean of the non-null values of a row: an exact integer sum, then one division; null if all null."""
-    total = sum((F.coalesce(F.col(c).cast("bigint"), F.lit(0)) for c in cols), F.lit(0).cast("bigint"))
-    present = sum((F.col(c).isNotNull().cast("int") for c in cols), F.lit(0))
-    return F.try_divide(total.cast("double"), present.cast("double"))
+def ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def avg_paid() -> Column:
-    return row_mean(C.PAID_COLS)
+def col_or(c: str | Column) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
 
+def case_sql(branches: Sequence[tuple[str, str]], default: str) -> str:
+    if not branches:
+        return default
+    return "CASE " + " ".join(f"WHEN {c} THEN {v}" for c, v in branches) + f" ELSE {default} END"
 
-def avg_bill() -> Column:
-    return row_mean(C.BILL_COLS)
 
+# -- numeric helpers ------------------------------------------------------------------------------
+def clip_sql(x: str, lo: float, hi: float) -> str:
+    """Clip to [lo, hi], keeping null (least/greatest would turn null into a bound)."""
+    return f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} < {dlit(lo)} THEN {dlit(lo)} WHEN {x} > {dlit(hi)} THEN {dlit(hi)} ELSE {x} END"
 
-def utilization(avg_bill_col: Column, limit_col: Column) -> Column:
-    """avg_bill / max(limit, 1); not clipped, null when either side is null."""
-    denom = F.when(limit_col < 1, F.lit(1)).otherwise(limit_col).cast("double")
-    return F.when(avg_bill_col.isNull() | limit_col.isNull(), F.lit(None).cast("double")).otherwise(avg_bill_col / denom)
+
+def clip(c: Column, lo: float, hi: float) -> Column:
+    return F.when(c.isNull(), F.lit(None)).when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
 
 
-def repay_ratio(avg_paid_col: Column, avg_bill_col: Column) -> Column:
-    """avg_paid / avg_bill clipped to [0, 2] when avg_bill > 100; otherwise 1.0 (null bill included)."""
-    ratio = clip(F.try_divide(avg_paid_col, avg_bill_col), 0.0, 2.0)
-    return F.when(avg_bill_col > 100, ratio).otherwise(F.lit(1.0))
+def row_mean_sql(cols: Sequence[str]) -> str:
+    """Mean of the non-null values of a row: an exact integer sum, then one division; null if all null."""
+    total = " + ".join(f"coalesce(CAST({ident(c)} AS BIGINT), 0L)" for c in cols)
+    present = " + ".join(f"CASE WHEN {ident(c)} IS NULL THEN 0 ELSE 1 END" for c in cols)
+    return f"try_divide(CAST(({total}) AS DOUBLE), CAST(({present}) AS DOUBLE))"
 
 
-def max_delay() -> Column:
-    """Largest non-null status; greatest() skips nulls and is null only when all are."""
-    return F.greatest(*[F.col(c) for c in C.STATUS_COLS]).cast("int")
+def derived_feature_sql() -> dict[str, str]:
+    """SQL of the seven behaviour features over the raw columns, in output order."""
+    ap, ab = row_mean_sql(C.PAID_COLS), row_mean_sql(C.BILL_COLS)
+    md = "CAST(greatest(" + ", ".join(ident(c) for c in C.STATUS_COLS) + ") AS INT)"
+    util = (f"CASE WHEN ({ab}) IS NULL OR limit_bal IS NULL THEN CAST(NULL AS DOUBLE) "
+            f"ELSE ({ab}) / CAST(CASE WHEN limit_bal < 1 THEN 1L ELSE limit_bal END AS DOUBLE) END")
+    ratio = clip_sql(f"try_divide({ap}, {ab})", 0.0, 2.0)
+    repay = f"CASE WHEN ({ab}) > 100 THEN {ratio} ELSE 1.0D END"
+    count = "CAST(" + " + ".join(f"CASE WHEN {ident(c)} > 0 THEN 1 ELSE 0 END" for c in C.STATUS_COLS) + " AS INT)"
+    severe = f"CAST(CASE WHEN {md} >= 3 THEN 1 ELSE 0 END AS INT)"
+    return {"avg_paid": ap, "avg_bill": ab, "utilization": util, "repay_ratio": repay,
+            "max_delay": md, "delay_count": count, "severe_delay": severe}
 
 
-def delay_count() -> Column:
-    return sum((F.when(F.col(c) > 0, 1).otherwise(0) for c in C.STATUS_COLS), F.lit(0)).cast("int")
+def derived_feature_columns() -> list[Column]:
+    """The seven behaviour features as named expressions over the raw columns."""
+    return [F.expr(f"{sql} AS {name}") for name, sql in derived_feature_sql().items()]
 
 
-def severe_delay(max_delay_col: Column) -> Column:
-    return F.when(max_delay_col >= 3, 1).otherwise(0).cast("int")
+# -- categories -----------------------------------------------------------------------------------
+def recode_sql(code: str, codebook: Mapping[int, str]) -> str:
+    """Map integer codes to labels; unlisted codes and null give null."""
+    return case_sql([(f"{code} = {k}", slit(v)) for k, v in codebook.items()], "CAST(NULL AS STRING)")
 
 
-def derived_feature_columns() -> list[Column]:
-    """The seven behaviour features as one list of named expressions over the raw columns."""
-    ap, ab, md = avg_paid(), avg_bill(), max_delay()
-    return [
-        ap.alias("avg_paid"),
-        ab.alias("avg_bill"),
-        utilization(ab, F.col("limit_bal")).alias("utilization"),
-        repay_ratio(ap, ab).alias("repay_ratio"),
-        md.alias("max_delay"),
-        delay_count().alias("delay_count"),
-        severe_delay(md).alias("severe_delay"),
-    ]
-
-
-def recode(code: Column, codebook: Mapping[int, str]) -> Column:
-    """Map integer codes to labels through a literal when-chain; unlisted codes and null give null."""
-    expr = None
-    for k, v in codebook.items():
-        expr = F.when(code == k, F.lit(v)) if expr is None else expr.when(code == k, F.lit(v))
-    return expr.otherwise(F.lit(None).cast("string"))
+def recode(code: Column | str, codebook: Mapping[int, str]) -> Column:
+    name = code if isinstance(code, str) else None
+    if name is None:
+        expr = None
+        for k, v in codebook.items():
+            expr = F.when(code == k, F.lit(v)) if expr is None else expr.when(code == k, F.lit(v))
+        return expr.otherwise(F.lit(None).cast("string"))
+    return F.expr(recode_sql(ident(name), codebook))
 
 
 def recoded_columns() -> list[Column]:
-    return [recode(F.col(g), book).alias(g) for g, book in C.CATEGORY_CODEBOOKS.items()]
+    return [F.expr(f"{recode_sql(ident(g), book)} AS {g}") for g, book in C.CATEGORY_CODEBOOKS.items()]
 
 
-def dummy_columns(label_cols: Mapping[str, Column] | None = None) -> list[Column]:
+def dummy_sql(label_sql: Mapping[str, str] | None = None) -> dict[str, str]:
     """k-1 dummies over recoded labels; a null label gives 0 in every column of its group."""
-    out = []
+    out = {}
     for name, group, level in C.DUMMIES:
-        src = label_cols[group] if label_cols else F.col(group)
-        out.append(F.coalesce((src == F.lit(level)).cast("int"), F.lit(0)).alias(name))
+        src = label_sql[group] if label_sql else ident(group)
+        out[name] = f"coalesce(CAST(({src}) = {slit(level)} AS INT), 0)"
     return out
 
 
+def dummy_columns(label_sql: Mapping[str, str] | None = None) -> list[Column]:
+    return [F.expr(f"{sql} AS {name}") for name, sql in dummy_sql(label_sql).items()]
+
+
+def encoded_dummy_columns() -> list[Column]:
+    """Dummies straight from the raw codes (recode and encode fused)."""
+    labels = {g: recode_sql(ident(g), book) for g, book in C.CATEGORY_CODEBOOKS.items()}
+    return dummy_columns(labels)
+
+
 def decoded_columns() -> list[Column]:
     """First dummy equal to 1, in the decode order; the baseline when none is set."""
     out = []
+    levels = {n: lv for n, _, lv in C.DUMMIES}
     for group, dummies in C.DECODE_ORDER.items():
-        expr = None
-        for d in dummies:
-            level = next(lv for n, g, lv in C.DUMMIES if n == d)
-            expr = F.when(F.col(d) == 1, F.lit(level)) if expr is None else expr.when(F.col(d) == 1, F.lit(level))
-        out.append(expr.otherwise(F.lit(C.BASELINES[group])).alias(group))
+        sql = case_sql([(f"{ident(d)} = 1", slit(levels[d])) for d in dummies], slit(C.BASELINES[group]))
+        out.append(F.expr(f"{sql} AS {group}"))
     return out
 
 
-def band_index(x: Column, edges: Sequence[float]) -> Column:
+# -- bands ----------------------------------------------------------------------------------------
+def band_index_sql(x: str, edges: Sequence[float]) -> str:
     """Index of the left-closed band [edges[i], edges[i+1]) holding x; null outside all bands."""
-    expr = None
-    for i in range(len(edges) - 1):
-        cond = (x >= edges[i]) & (x < edges[i + 1])
-        expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-    return expr.otherwise(F.lit(None).cast("int"))
+    return case_sql([(f"{x} >= {dlit(edges[i])} AND {x} < {dlit(edges[i + 1])}", str(i)) for i in range(len(edges) - 1)],
+                    "CAST(NULL AS INT)")
 
 
-def band_bound(index: Column, edges: Sequence[float], upper: bool) -> Column:
-    expr = None
-    for i in range(len(edges) - 1):
-        v = float(edges[i + 1] if upper else edges[i])
-        expr = F.when(index == i, F.lit(v)) if expr is None else expr.when(index == i, F.lit(v))
-    return expr.otherwise(F.lit(None).cast("double"))
+def band_bound_sql(index: str, edges: Sequence[float], upper: bool) -> str:
+    return case_sql([(f"{index} = {i}", dlit(edges[i + 1] if upper else edges[i])) for i in range(len(edges) - 1)],
+                    "CAST(NULL AS DOUBLE)")
 
 
+# -- hashing and links ----------------------------------------------------------------------------
 def uniform_hash(seed: int, *cols: str | Column) -> Column:
     """A non-negative 63-bit hash of the seed and the columns; the basis of every seeded draw, so a
     draw depends only on the data, never on partitioning or row order."""
-    return F.xxhash64(F.lit(seed), *[col_or(c) for c in cols]) & F.lit(0x7FFFFFFFFFFFFFFF)
+    return F.xxhash64(F.lit(seed), *[col_or(c) for c in cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+
+
+def uniform_hash_sql(seed: int, *cols: str) -> str:
+    return f"(xxhash64({int(seed)}, {', '.join(cols)}) & 9223372036854775807L)"
 
 
 def sigmoid(z: Column) -> Column:

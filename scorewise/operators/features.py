@@ -24,7 +24,7 @@ def derive_features(accounts: DataFrame) -> DataFrame:
 
 def recode_categories(accounts: DataFrame) -> DataFrame:
     """Replace sex, education and marriage codes by their labels (unlisted codes become null)."""
-    others = [F.col(c) for c in accounts.columns if c not in C.CATEGORY_CODEBOOKS]
+    others = [c for c in accounts.columns if c not in C.CATEGORY_CODEBOOKS]
     return accounts.select(*others, *X.recoded_columns())
 
 
@@ -41,10 +41,9 @@ def one_hot_decode(encoded: DataFrame) -> DataFrame:
 
 def delay_bands(df: DataFrame, col: str = "max_delay", edges: Sequence[float] = C.DELAY_BAND_EDGES) -> DataFrame:
     """Add band, lo, hi: the left-closed band of ``col``; null outside the edges."""
-    idx = X.band_index(F.col(col), edges)
-    return (df.withColumn("band", idx)
-            .withColumn("lo", X.band_bound(F.col("band"), edges, upper=False))
-            .withColumn("hi", X.band_bound(F.col("band"), edges, upper=True)))
+    idx = X.band_index_sql(X.ident(col), edges)
+    return df.select("*", F.expr(f"{idx} AS band"), F.expr(f"{X.band_bound_sql(idx, edges, False)} AS lo"),
+                     F.expr(f"{X.band_bound_sql(idx, edges, True)} AS hi"))
 
 
 @dataclass(frozen=True)
@@ -69,8 +68,7 @@ def fit_scaler(df: DataFrame, cols: Sequence[str] = C.NUMERIC_FEATURES) -> Scale
     """Population mean and standard deviation of each column's non-null values, in one aggregate."""
     aggs = []
     for c in cols:
-        x = F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m_{c}"), F.stddev_pop(x).alias(f"s_{c}")]
+        aggs += [F.expr(f"avg(CAST({X.ident(c)} AS DOUBLE)) AS m_{c}"), F.expr(f"stddev_pop(CAST({X.ident(c)} AS DOUBLE)) AS s_{c}")]
     row = df.agg(*aggs).collect()[0]
     means, scales = [], []
     for c in cols:
@@ -82,9 +80,9 @@ def fit_scaler(df: DataFrame, cols: Sequence[str] = C.NUMERIC_FEATURES) -> Scale
 
 def apply_scaler(df: DataFrame, stats: ScalerStats) -> DataFrame:
     """Replace each fitted column by (value - mean) / scale; null stays null."""
-    scaled = {c: ((F.col(c).cast("double") - F.lit(m)) / F.lit(s)).alias(c)
+    scaled = {c: F.expr(f"(CAST({X.ident(c)} AS DOUBLE) - {X.dlit(m)}) / {X.dlit(s)} AS {X.ident(c)}")
               for c, m, s in zip(stats.columns, stats.means, stats.scales)}
-    return df.select(*[scaled.get(c, F.col(c)) for c in df.columns])
+    return df.select(*[scaled.get(c, c) for c in df.columns])
 
 
 def candidate_columns(df: DataFrame, candidates: Sequence[str] = C.CANDIDATES) -> list[tuple[int, str]]:
@@ -96,6 +94,6 @@ def candidates_long(df: DataFrame, candidates: Sequence[str] = C.CANDIDATES,
                     key: str = C.KEY, label: str = C.LABEL) -> DataFrame:
     """(id, feature, position, value, label): one row per account and candidate, null kept."""
     present = candidate_columns(df, candidates)
-    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.lit(p).alias("position"),
-                                 F.col(f).cast("double").alias("value")) for p, f in present])
-    return df.select(key, F.inline(entries), label)
+    entries = ", ".join(f"named_struct('feature', {X.slit(f)}, 'position', {p}, 'value', CAST({X.ident(f)} AS DOUBLE))"
+                        for p, f in present)
+    return df.select(key, F.expr(f"inline(array({entries}))"), label)

@@ -159,12 +159,18 @@ def classification_report(scored: DataFrame, groups: Sequence[str] = ("model",),
     p0, r0, f0 = per_class(tn, tn + fn, tn + fp)
     s1, s0 = tp + fn, tn + fp
     w1, w0 = _ratio(s1, n), _ratio(s0, n)
+    def row(name: str, p: Column, r: Column, f: Column, support: Column) -> Column:
+        return F.struct(F.lit(name).alias("row_name"), p.cast("double").alias("precision"),
+                        r.cast("double").alias("recall"), f.cast("double").alias("f1"),
+                        support.cast("bigint").alias("support"))
+
+    none = F.lit(None).cast("double")
     rows = F.array(
-        F.struct(F.lit("0").alias("row_name"), p0.alias("precision"), r0.alias("recall"), f0.alias("f1"), s0.alias("support")),
-        F.struct(F.lit("1"), p1, r1, f1, s1),
-        F.struct(F.lit("accuracy"), F.lit(None).cast("double"), F.lit(None).cast("double"), _ratio(tp + tn, n), n),
-        F.struct(F.lit("macro avg"), (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n),
-        F.struct(F.lit("weighted avg"), p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f0 * w0 + f1 * w1, n),
+        row("0", p0, r0, f0, s0),
+        row("1", p1, r1, f1, s1),
+        row("accuracy", none, none, _ratio(tp + tn, n), n),
+        row("macro avg", (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, n),
+        row("weighted avg", p0 * w0 + p1 * w1, r0 * w0 + r1 * w1, f0 * w0 + f1 * w1, n),
     )
     return cc.select(*groups, F.inline(rows)).withColumn("support", F.col("support").cast("bigint"))
 
@@ -199,23 +205,22 @@ def threshold_sweep(scored: DataFrame, thresholds: Sequence[float] = C.SWEEP_THR
                     groups: Sequence[str] = ("model",), prob: str = "prob", label: str = C.LABEL) -> DataFrame:
     """(groups..., threshold, reject_rate, approval_rate, capture_rate, false_reject_rate): rejecting
     at prob >= t, from one aggregate with a pair of counters per threshold."""
+    from ..functions.columns import dlit, ident
+
     groups = list(groups)
-    y = F.col(label) == 1
-    aggs = [F.count(F.lit(1)).alias("_n"), F.count_if(y).alias("_b")]
+    p, y = ident(prob), f"{ident(label)} = 1"
+    aggs = [F.expr("count(1) AS _n"), F.expr(f"count_if({y}) AS _b")]
     for i, t in enumerate(thresholds):
-        rej = F.col(prob) >= F.lit(float(t))
-        aggs += [F.count_if(rej).alias(f"_r{i}"), F.count_if(rej & y).alias(f"_rb{i}")]
+        rej = f"{p} >= {dlit(t)}"
+        aggs += [F.expr(f"count_if({rej}) AS _r{i}"), F.expr(f"count_if({rej} AND {y}) AS _rb{i}")]
     wide = scored.where(F.col(prob).isNotNull()).groupBy(*groups).agg(*aggs)
-    n, b = F.col("_n").cast("double"), F.col("_b")
     rows = []
     for i, t in enumerate(thresholds):
-        r, rb = F.col(f"_r{i}"), F.col(f"_rb{i}")
-        reject = r.cast("double") / n
-        rows.append(F.struct(F.lit(float(t)).alias("threshold"), reject.alias("reject_rate"),
-                             (F.lit(1.0) - reject).alias("approval_rate"),
-                             F.when(r > 0, rb.cast("double") / F.greatest(b, F.lit(1)).cast("double")).otherwise(F.lit(0.0)).alias("capture_rate"),
-                             F.when(r > 0, (r - rb).cast("double") / r.cast("double")).otherwise(F.lit(0.0)).alias("false_reject_rate")))
-    return wide.select(*groups, F.inline(F.array(*rows)))
+        reject = f"CAST(_r{i} AS DOUBLE) / CAST(_n AS DOUBLE)"
+        rows.append(f"named_struct('threshold', {dlit(t)}, 'reject_rate', {reject}, 'approval_rate', 1.0D - {reject}, "
+                    f"'capture_rate', CASE WHEN _r{i} > 0 THEN CAST(_rb{i} AS DOUBLE) / CAST(greatest(_b, 1) AS DOUBLE) ELSE 0.0D END, "
+                    f"'false_reject_rate', CASE WHEN _r{i} > 0 THEN CAST(_r{i} - _rb{i} AS DOUBLE) / CAST(_r{i} AS DOUBLE) ELSE 0.0D END)")
+    return wide.select(*groups, F.expr(f"inline(array({', '.join(rows)}))"))
 
 
 def recommended_band(sweep: DataFrame, groups: Sequence[str] = ("model",), n_thresholds: int = len(C.SWEEP_THRESHOLDS)) -> DataFrame:

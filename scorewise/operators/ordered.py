@@ -31,16 +31,16 @@ MAX_GROUPS = 4096
 EDGE_ACCURACY = 2000
 
 
-def _bucket_expr(key: Column, edges: Column, n_edges: int) -> Column:
+def _bucket_expr(key: str, edges: str, n_edges: int) -> Column:
     """Number of array elements strictly below key, by binary search over a sorted array."""
 
-    def search(lo: int, hi: int) -> Column:
+    def search(lo: int, hi: int) -> str:
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(F.element_at(edges, mid + 1) < key, search(mid + 1, hi)).otherwise(search(lo, mid))
+        return f"CASE WHEN element_at({edges}, {mid + 1}) < {key} THEN {search(mid + 1, hi)} ELSE {search(lo, mid)} END"
 
-    return search(0, n_edges)
+    return F.expr(search(0, n_edges))
 
 
 def running_totals(
@@ -83,7 +83,7 @@ def running_totals(
 
     edges_df = spark.createDataFrame(rows, edges.schema)
     d = (d.join(F.broadcast(edges_df), group_cols, "inner")
-         .withColumn("_rt_b", _bucket_expr(F.col("_rt_k"), F.col("_rt_edges"), buckets - 1))
+         .withColumn("_rt_b", _bucket_expr("_rt_k", "_rt_edges", buckets - 1))
          .drop("_rt_edges"))
     totals = d.groupBy(*group_cols, "_rt_b").agg(*[F.sum(c).alias(f"_rt_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy("_rt_b").rowsBetween(Window.unboundedPreceding, -1)

@@ -118,26 +118,27 @@ def correlation_matrix(accounts: DataFrame, cols: Sequence[str] = CORRELATION_CO
     """(x, y, n, r) for every ordered pair: Pearson r over rows where both are non-null; null when
     fewer than two such rows or either column is constant over them. One aggregate for all pairs,
     with numerically stable central moments."""
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    # Mask each pair's columns by the pair's presence once, then aggregate plain column references.
+    masked = []
     for k, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        xa = F.when(both, F.col(a).cast("double"))
-        xb = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{k}"), F.covar_samp(xa, xb).alias(f"c{k}"),
-                 F.stddev_samp(xa).alias(f"sa{k}"), F.stddev_samp(xb).alias(f"sb{k}")]
+        both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+        masked += [F.expr(f"CASE WHEN {both} THEN CAST({a} AS DOUBLE) END AS _a{k}"),
+                   F.expr(f"CASE WHEN {both} THEN CAST({b} AS DOUBLE) END AS _b{k}")]
+    aggs = []
+    for k in range(len(pairs)):
+        aggs += [F.expr(f"count(_a{k}) AS n{k}"), F.expr(f"covar_samp(_a{k}, _b{k}) AS c{k}"),
+                 F.expr(f"stddev_samp(_a{k}) AS sa{k}"), F.expr(f"stddev_samp(_b{k}) AS sb{k}")]
+    accounts = accounts.select(*masked)
     wide = accounts.agg(*aggs)
     rows = []
     for k, (a, b) in enumerate(pairs):
-        n = F.col(f"n{k}")
-        sa, sb = F.col(f"sa{k}"), F.col(f"sb{k}")
-        valid = (n >= 2) & (sa > 0) & (sb > 0)
-        r = F.lit(1.0) if a == b else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col(f"c{k}") / (sa * sb)))
-        r = F.when(valid, r).otherwise(F.lit(None).cast("double"))
-        rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), n.cast("bigint").alias("n"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b), F.lit(a), n.cast("bigint"), r))
-    return wide.select(F.inline(F.array(*rows)))
+        valid = f"n{k} >= 2 AND sa{k} > 0 AND sb{k} > 0"
+        r = "1.0D" if a == b else f"least(1.0D, greatest(-1.0D, c{k} / (sa{k} * sb{k})))"
+        r = f"CASE WHEN {valid} THEN {r} ELSE CAST(NULL AS DOUBLE) END"
+        for x, y in ((a, b), (b, a)) if a != b else ((a, b),):
+            rows.append(f"named_struct('x', '{x}', 'y', '{y}', 'n', CAST(n{k} AS BIGINT), 'r', {r})")
+    return wide.select(F.expr(f"inline(array({', '.join(rows)}))"))
 
 
 def feature_summary(features: DataFrame, approx: bool = False, accuracy: int = 10000) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions.columns import clip, sigmoid
+from ..functions.columns import clip, dlit, sigmoid, slit
 from .woe import WoeModel
 
 MAX_TERMS = 10000
@@ -81,14 +81,18 @@ def woe_features_of(models: dict[str, dict]) -> list[str]:
     return sorted(feats)
 
 
-def log_odds_expr(model: dict, woe: WoeModel) -> Column:
+def log_odds_sql(model: dict, woe: WoeModel) -> str:
     """intercept + sum of coef * WOE, the terms added in name order. A term that is not a WOE
     feature of the account contributes 0."""
-    z = F.lit(model["intercept"])
+    parts = [dlit(model["intercept"])]
     for term, coef in model["terms"]:
         if term.endswith(WOE_SUFFIX):
-            z = z + F.lit(coef) * woe.woe_expr(term[: -len(WOE_SUFFIX)])
-    return z
+            parts.append(f"{dlit(coef)} * ({woe.woe_sql(term[: -len(WOE_SUFFIX)])})")
+    return " + ".join(parts)
+
+
+def log_odds_expr(model: dict, woe: WoeModel) -> Column:
+    return F.expr(log_odds_sql(model, woe))
 
 
 def score_with_coefficients(accounts: DataFrame, coefficients: DataFrame, woe: WoeModel,
@@ -98,9 +102,9 @@ def score_with_coefficients(accounts: DataFrame, coefficients: DataFrame, woe: W
     if not models:
         return accounts.select(*keep, F.lit(None).cast("string").alias("model"), F.lit(None).cast("double").alias("z"),
                                F.lit(None).cast("double").alias("prob"), F.lit(None).cast("int").alias("pred")).limit(0)
-    per_model = F.array(*[F.struct(F.lit(name).alias("model"), log_odds_expr(m, woe).alias("z"))
-                          for name, m in sorted(models.items())])
-    out = accounts.select(*keep, F.inline(per_model))
+    per_model = ", ".join(f"named_struct('model', {slit(name)}, 'z', {log_odds_sql(m, woe)})"
+                          for name, m in sorted(models.items()))
+    out = accounts.select(*keep, F.expr(f"inline(array({per_model}))"))
     prob = sigmoid(F.col("z"))
     return out.withColumn("prob", prob).withColumn("pred", (F.col("prob") > 0.5).cast("int"))
 

@@ -14,16 +14,11 @@ from .. import config as C
 def _violations(domains: Mapping[str, tuple]) -> F.Column:
     entries = []
     for field, (lo, hi) in domains.items():
-        x = F.col(field)
-        bad = F.lit(False)
-        if lo is not None:
-            bad = bad | (x < lo)
-        if hi is not None:
-            bad = bad | (x > hi)
+        tests = ([f"{field} < {lo}"] if lo is not None else []) + ([f"{field} > {hi}"] if hi is not None else [])
         # A null never violates: a null comparison is null, and coalesce makes it false.
-        entries.append(F.when(F.coalesce(bad, F.lit(False)),
-                              F.struct(F.lit(field).alias("field"), x.cast("bigint").alias("value"))))
-    return F.filter(F.array(*entries), lambda e: e.isNotNull())
+        bad = f"coalesce({' OR '.join(tests)}, false)"
+        entries.append(f"CASE WHEN {bad} THEN named_struct('field', '{field}', 'value', CAST({field} AS BIGINT)) END")
+    return F.expr(f"filter(array({', '.join(entries)}), e -> e IS NOT NULL)")
 
 
 def with_violations(accounts: DataFrame, domains: Mapping[str, tuple] = C.DOMAINS) -> DataFrame:

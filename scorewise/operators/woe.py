@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..functions.columns import case_sql, dlit, ident, slit
 from .features import candidate_columns, candidates_long
 from .ordered import interpolated_quantile, order_statistics, quantile_ranks
 
@@ -53,21 +54,11 @@ class BinEdges:
         return spark.createDataFrame(rows, "feature string, position int, bin int, lo double, hi double")
 
 
-def bin_of(x: Column, edges: Sequence[float]) -> Column:
+def bin_of_sql(x: str, edges: Sequence[float]) -> str:
     """Bin k (1-based) holding x: e[k-1] < x <= e[k], the first bin also holding e[0]; else null."""
-    expr = F.when((x >= F.lit(edges[0])) & (x <= F.lit(edges[1])), F.lit(1))
-    for k in range(2, len(edges)):
-        expr = expr.when((x > F.lit(edges[k - 1])) & (x <= F.lit(edges[k])), F.lit(k))
-    return expr.otherwise(F.lit(None).cast("int"))
-
-
-def bin_column(feature: Column, value: Column, fitted: BinEdges) -> Column:
-    """Bin of a long-layout (feature, value) row under the fitted edges."""
-    expr = None
-    for f in fitted.features():
-        b = bin_of(value, fitted.edges[f])
-        expr = F.when(feature == F.lit(f), b) if expr is None else expr.when(feature == F.lit(f), b)
-    return F.lit(None).cast("int") if expr is None else expr.otherwise(F.lit(None).cast("int"))
+    branches = [(f"{x} >= {dlit(edges[0])} AND {x} <= {dlit(edges[1])}", "1")]
+    branches += [(f"{x} > {dlit(edges[k - 1])} AND {x} <= {dlit(edges[k])}", str(k)) for k in range(2, len(edges))]
+    return case_sql(branches, "CAST(NULL AS INT)")
 
 
 def long_candidates(accounts: DataFrame, candidates: Sequence[str] = C.CANDIDATES) -> DataFrame:
@@ -86,7 +77,7 @@ def bin_count(accounts: DataFrame, candidates: Sequence[str] = C.CANDIDATES, n_b
     spark = accounts.sparkSession
     names = spark.createDataFrame([(f,) for _, f in candidate_columns(accounts, candidates)], "feature string")
     counts = (long_candidates(accounts, candidates).where(F.col("value").isNotNull())
-              .groupBy("feature", "value").agg().groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct")))
+              .select("feature", "value").distinct().groupBy("feature").agg(F.count(F.lit(1)).alias("n_distinct")))
     return (names.join(counts, "feature", "left")
             .select("feature", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))
             .withColumn("q", F.least(F.lit(n_bins), F.greatest(F.lit(2), F.col("n_distinct"))).cast("int")))
@@ -148,9 +139,9 @@ def bin_counts(accounts: DataFrame, fitted: BinEdges) -> DataFrame:
     spark = accounts.sparkSession
     if not feats:
         return spark.createDataFrame([], "feature string, bin int, n_samples bigint, n_bad bigint")
-    pairs = F.array(*[F.struct(F.lit(f).alias("feature"), bin_of(F.col(f).cast("double"), fitted.edges[f]).alias("bin"))
-                      for f in feats])
-    return (accounts.select(C.LABEL, F.inline(pairs)).where(F.col("bin").isNotNull())
+    pairs = ", ".join(f"named_struct('feature', {slit(f)}, 'bin', {bin_of_sql(f'CAST({ident(f)} AS DOUBLE)', fitted.edges[f])})"
+                      for f in feats)
+    return (accounts.select(C.LABEL, F.expr(f"inline(array({pairs}))")).where(F.col("bin").isNotNull())
             .groupBy("feature", "bin")
             .agg(F.count(F.lit(1)).alias("n_samples"), F.sum(F.col(C.LABEL).cast("bigint")).alias("n_bad")))
 
@@ -231,23 +222,26 @@ class WoeModel:
         rows = [(f, b, lo, hi, w) for f, bs in sorted(self.bins.items()) for b, lo, hi, w in bs]
         return spark.createDataFrame(rows, "feature string, bin int, lo double, hi double, woe double")
 
-    def woe_expr(self, feature: str, value: Column | None = None) -> Column:
+    def woe_sql(self, feature: str) -> str:
         """WOE of the fitted bin holding the value by its exact edges (lo < x <= hi, the first bin
         also holding its lo); 0.0 for null, out-of-range values and unfitted features."""
-        x = F.col(feature).cast("double") if value is None else value
         bins = self.bins.get(feature, [])
         if not bins:
-            return F.lit(0.0)
-        expr = F.when(x.isNull(), F.lit(0.0))
+            return "0.0D"
+        x = f"CAST({ident(feature)} AS DOUBLE)"
+        branches = [(f"{x} IS NULL", "0.0D")]
         for i, (_, lo, hi, w) in enumerate(bins):
-            inside = ((x >= F.lit(lo)) if i == 0 else (x > F.lit(lo))) & (x <= F.lit(hi))
-            expr = expr.when(inside, F.lit(w))
-        return expr.otherwise(F.lit(0.0))
+            low = f"{x} >= {dlit(lo)}" if i == 0 else f"{x} > {dlit(lo)}"
+            branches.append((f"{low} AND {x} <= {dlit(hi)}", dlit(w)))
+        return case_sql(branches, "0.0D")
+
+    def woe_expr(self, feature: str) -> Column:
+        return F.expr(self.woe_sql(feature))
 
 
 def woe_transform(df: DataFrame, model: WoeModel, features: Sequence[str], keep: Sequence[str] = (C.KEY, C.LABEL)) -> DataFrame:
     """Project the kept columns plus ``<feature>_WOE`` for each feature."""
-    return df.select(*keep, *[model.woe_expr(f).alias(f"{f}_WOE") for f in features])
+    return df.select(*keep, *[F.expr(f"{model.woe_sql(f)} AS {ident(f + '_WOE')}") for f in features])
 
 
 def fit_woe(accounts: DataFrame, candidates: Sequence[str] = C.CANDIDATES, n_bins: int = C.N_BINS):

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions.columns import dummy_columns, recode
+from ..functions.columns import encoded_dummy_columns
 from ..operators import explain as EX
 from ..operators import features as FT
 from ..operators import metrics as M
@@ -290,9 +290,8 @@ def encode_accounts(split_accounts: DataFrame) -> DataFrame:
     """Model-ready rows: raw numeric columns kept, behaviour features derived, categories one-hot
     encoded (null or unlisted codes give zeros); one narrow projection."""
     derived = FT.derive_features(split_accounts)
-    labels = {g: recode(F.col(g), book) for g, book in C.CATEGORY_CODEBOOKS.items()}
     names = [n for n, _ in ST.ENCODED_COLUMNS if n not in C.DUMMY_COLS]
-    return derived.select(*[F.col(n) for n in names], *dummy_columns(labels))
+    return derived.select(*names, *encoded_dummy_columns())
 
 
 def business_summary(metrics: DataFrame, by_class: DataFrame, importance: DataFrame, band: DataFrame,
