@@ -46,8 +46,9 @@ def cumulative_counts(scored: DataFrame, groups: Sequence[str], prob: str = "pro
     groups = list(groups)
     counts = score_counts(scored, groups, prob, label)
     cum = running_totals(counts, groups, "prob", ["bad", "good"], descending=True)
-    # One row per group: as many rows as there are models (or model x repeat), broadcast safely.
-    return cum.join(F.broadcast(class_sizes(counts, groups)), groups, "inner")
+    # One row per group. No broadcast hint: adaptive execution broadcasts it once its measured size
+    # is small, and keeps a shuffle join otherwise.
+    return cum.join(class_sizes(counts, groups), groups, "inner")
 
 
 def roc_curve(scored: DataFrame, groups: Sequence[str] = ("model",), prob: str = "prob", label: str = C.LABEL) -> DataFrame:
@@ -105,7 +106,7 @@ def ks_curve(scored: DataFrame, groups: Sequence[str] = ("model",), prob: str =
     groups = list(groups)
     curve = roc_curve(scored, groups, prob, label)
     ks = ks_statistic(scored, groups, prob, label).select(*groups, "ks_threshold")
-    joined = curve.join(F.broadcast(ks), groups, "inner")
+    joined = curve.join(ks, groups, "inner")
     is_max = F.col("threshold").eqNullSafe(F.col("ks_threshold"))
     return joined.select(*groups, "threshold", "tpr", "fpr", (F.col("tpr") - F.col("fpr")).alias("gap"),
                          is_max.alias("is_max"))

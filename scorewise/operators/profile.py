@@ -87,11 +87,12 @@ def histogram(values: DataFrame, groups: Sequence[str], value: str = "value", bi
     rng = (rng.withColumn("_lo", F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")))
               .withColumn("_hi", F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")))
               .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))))
-    # One row per group (features x classes, or models x classes): broadcast is bounded by the groups.
+    # One row per group (features x classes, or models x classes); adaptive execution broadcasts it
+    # when its measured size is small.
     def edge(i: Column) -> Column:
         return F.col("_lo") + i.cast("double") * F.col("_w")
 
-    j = v.join(F.broadcast(rng.select(*groups, "_lo", "_w")), groups, "inner")
+    j = v.join(rng.select(*groups, "_lo", "_w"), groups, "inner")
     raw = F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")).cast("int") + 1
     j = j.withColumn("_b0", F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
     b = (F.when((F.col("_b0") > 1) & (F.col("_x") < edge(F.col("_b0") - 1)), F.col("_b0") - 1)

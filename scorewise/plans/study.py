@@ -117,23 +117,22 @@ class Study:
             else:
                 checked = distinct.withColumn("violations", F.filter(F.array(F.lit(None).cast(
                     "struct<field:string,value:bigint>")), lambda e: e.isNotNull()))
-            checked.write.mode("overwrite").parquet(self.path("validate", "checked"))
-            checked = self.spark.read.parquet(self.path("validate", "checked"))
-            VA.clean_accounts(checked).write.mode("overwrite").parquet(self.path("validate", "clean"))
-            VA.quarantined_accounts(checked).write.mode("overwrite").parquet(self.path("validate", "quarantined"))
-            VA.violation_rows(checked).write.mode("overwrite").parquet(self.path("validate", "violations"))
-            counts = checked.agg(F.count(F.lit(1)).alias("distinct"),
-                                 F.count_if(F.size("violations") == 0).alias("clean"),
-                                 F.count_if(F.size("violations") > 0).alias("quarantined")).collect()[0]
+            # One write: accounts partitioned by whether they are quarantined.
+            (checked.withColumn("quarantined", F.size("violations") > 0)
+             .write.mode("overwrite").partitionBy("quarantined").parquet(self.path("validate", "accounts")))
+            counts = (self.table("validate", "accounts").groupBy("quarantined").agg(F.count(F.lit(1)).alias("n"))
+                      .collect())
+            by = {str(r["quarantined"]).lower() == "true": r["n"] for r in counts}
             rows = raw.count()
-            return {"rows": rows, "distinct": counts["distinct"], "repeated_rows": rows - counts["distinct"],
-                    "clean": counts["clean"], "quarantined": counts["quarantined"]}
+            distinct = by.get(True, 0) + by.get(False, 0)
+            return {"rows": rows, "distinct": distinct, "repeated_rows": rows - distinct,
+                    "clean": by.get(False, 0), "quarantined": by.get(True, 0)}
 
         self._stage("validate", build)
 
     def _run_preprocess(self) -> None:
         def build() -> dict:
-            clean = self.table("validate", "clean")
+            clean = self.clean_accounts()
             split = SA.stratified_split(clean, test_share=self.config.test_share, seed=self.config.seed)
             encoded = encode_accounts(split)
             ST.write_stage(encoded, self.path("preprocess", "encoded"))
@@ -141,16 +140,26 @@ class Study:
             scaler = FT.fit_scaler(encoded.where(F.col("split") == "train"))
             scaler.to_frame(self.spark).coalesce(1).write.mode("overwrite").parquet(self.path("preprocess", "scaler"))
             ST.write_stage(FT.apply_scaler(encoded, scaler), self.path("preprocess", "scaled"))
-            for part in ("train", "test"):
-                (encoded.where(F.col("split") == part).select("id", "label")
-                 .write.mode("overwrite").parquet(self.path("preprocess", f"labels_{part}")))
+            encoded.select("id", "label", "split").write.mode("overwrite").partitionBy("split").parquet(
+                self.path("preprocess", "labels"))
             ST.write_manifest(ST.feature_manifest(encoded), self.path("preprocess", "feature_manifest"))
             summary = PR.split_summary(encoded).collect()
-            PR.split_summary(encoded).write.mode("overwrite").parquet(self.path("preprocess", "split_summary"))
+            self.spark.createDataFrame(summary, "split string, n bigint, bad_rate double").coalesce(1).write.mode(
+                "overwrite").parquet(self.path("preprocess", "split_summary"))
             return {"split_summary": {r["split"]: {"n": r["n"], "bad_rate": r["bad_rate"]} for r in summary}}
 
         self._stage("preprocess", build)
 
+    def clean_accounts(self) -> DataFrame:
+        return (self.table("validate", "accounts").where(~F.col("quarantined").cast("boolean"))
+                .drop("quarantined", "violations"))
+
+    def quarantined_accounts(self) -> DataFrame:
+        return self.table("validate", "accounts").where(F.col("quarantined").cast("boolean")).drop("quarantined")
+
+    def violations(self) -> DataFrame:
+        return VA.violation_rows(self.quarantined_accounts())
+
     def encoded(self, split: str | None = None) -> DataFrame:
         return ST.read_stage(self.spark, self.path("preprocess", "encoded"), ST.ENCODED_DDL, split)
 

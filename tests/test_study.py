@@ -43,7 +43,8 @@ def test_validation_counts(study):
     report = study.report("validate")
     assert report["distinct"] == report["clean"] + report["quarantined"]
     assert report["rows"] - report["repeated_rows"] == report["distinct"]
-    quarantined = {r["id"] for r in study.table("validate", "quarantined").select("id").collect()}
+    quarantined = {r["id"] for r in study.quarantined_accounts().select("id").collect()}
+    assert study.violations().select("id").distinct().count() == len(quarantined)
     decided = {r["id"] for r in study.decisions().select("id").collect()}
     assert not quarantined & decided
 
@@ -75,7 +76,7 @@ def test_models_clear_quality_floors(study):
 
 
 def test_roundtrip_is_exact(spark, study):
-    rows = model_roundtrip(study, study.table("validate", "clean"))
+    rows = model_roundtrip(study, study.clean_accounts())
     assert rows.where(F.col("prob_saved") != F.col("prob_reloaded")).count() == 0
     assert rows.select("model").distinct().count() == 2
 
