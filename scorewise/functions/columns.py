@@ -65,18 +65,33 @@ def row_mean_sql(cols: Sequence[str]) -> str:
     return f"try_divide(CAST(({total}) AS DOUBLE), CAST(({present}) AS DOUBLE))"
 
 
-def derived_feature_sql() -> dict[str, str]:
-    """SQL of the seven behaviour features over the raw columns, in output order."""
-    ap, ab = row_mean_sql(C.PAID_COLS), row_mean_sql(C.BILL_COLS)
+def base_feature_sql() -> dict[str, str]:
+    """Features computed straight from the raw columns."""
     md = "CAST(greatest(" + ", ".join(ident(c) for c in C.STATUS_COLS) + ") AS INT)"
-    util = (f"CASE WHEN ({ab}) IS NULL OR limit_bal IS NULL THEN CAST(NULL AS DOUBLE) "
-            f"ELSE ({ab}) / CAST(CASE WHEN limit_bal < 1 THEN 1L ELSE limit_bal END AS DOUBLE) END")
-    ratio = clip_sql(f"try_divide({ap}, {ab})", 0.0, 2.0)
-    repay = f"CASE WHEN ({ab}) > 100 THEN {ratio} ELSE 1.0D END"
     count = "CAST(" + " + ".join(f"CASE WHEN {ident(c)} > 0 THEN 1 ELSE 0 END" for c in C.STATUS_COLS) + " AS INT)"
-    severe = f"CAST(CASE WHEN {md} >= 3 THEN 1 ELSE 0 END AS INT)"
-    return {"avg_paid": ap, "avg_bill": ab, "utilization": util, "repay_ratio": repay,
-            "max_delay": md, "delay_count": count, "severe_delay": severe}
+    return {"avg_paid": row_mean_sql(C.PAID_COLS), "avg_bill": row_mean_sql(C.BILL_COLS), "max_delay": md,
+            "delay_count": count}
+
+
+def ratio_feature_sql() -> dict[str, str]:
+    """Features computed from the base features (avg_paid, avg_bill, max_delay) and limit_bal."""
+    util = ("CASE WHEN avg_bill IS NULL OR limit_bal IS NULL THEN CAST(NULL AS DOUBLE) "
+            "ELSE avg_bill / CAST(CASE WHEN limit_bal < 1 THEN 1L ELSE limit_bal END AS DOUBLE) END")
+    ratio = clip_sql("try_divide(avg_paid, avg_bill)", 0.0, 2.0)
+    repay = f"CASE WHEN avg_bill > 100 THEN {ratio} ELSE 1.0D END"
+    severe = "CAST(CASE WHEN max_delay >= 3 THEN 1 ELSE 0 END AS INT)"
+    return {"utilization": util, "repay_ratio": repay, "severe_delay": severe}
+
+
+def derived_feature_sql() -> dict[str, str]:
+    """SQL of the seven behaviour features over the raw columns, in output order (inlined)."""
+    base = base_feature_sql()
+    ratio = ratio_feature_sql()
+    inline = {k: v.replace("avg_paid", f"({base['avg_paid']})").replace("avg_bill", f"({base['avg_bill']})")
+              .replace("max_delay", f"({base['max_delay']})") for k, v in ratio.items()}
+    return {"avg_paid": base["avg_paid"], "avg_bill": base["avg_bill"], "utilization": inline["utilization"],
+            "repay_ratio": inline["repay_ratio"], "max_delay": base["max_delay"], "delay_count": base["delay_count"],
+            "severe_delay": inline["severe_delay"]}
 
 
 def derived_feature_columns() -> list[Column]:

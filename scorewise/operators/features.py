@@ -17,9 +17,18 @@ from .. import config as C
 from ..functions import columns as X
 
 
+DERIVED_NAMES = [n for n, _ in C.DERIVED_COLUMNS]
+
+
 def derive_features(accounts: DataFrame) -> DataFrame:
-    """Append avg_paid, avg_bill, utilization, repay_ratio, max_delay, delay_count, severe_delay."""
-    return accounts.select("*", *X.derived_feature_columns())
+    """Append avg_paid, avg_bill, utilization, repay_ratio, max_delay, delay_count, severe_delay.
+
+    Two projections: the averages and the maximum first, then the ratios that reuse them, so no
+    average is computed twice per row."""
+    cols = [c for c in accounts.columns if c not in DERIVED_NAMES]
+    base = accounts.select(*cols, *[F.expr(f"{sql} AS {n}") for n, sql in X.base_feature_sql().items()])
+    full = base.select("*", *[F.expr(f"{sql} AS {n}") for n, sql in X.ratio_feature_sql().items()])
+    return full.select(*cols, *DERIVED_NAMES)
 
 
 def recode_categories(accounts: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from .. import config as C
 from .ordered import exact_medians
 
+FEATURE_SUMMARY_DDL = ("utilization_mean double, utilization_median double, repay_ratio_mean double, "
+                       "repay_ratio_median double, max_delay_mode int, severe_share double")
 CORRELATION_COLUMNS = ("limit_bal", "age", "utilization", "repay_ratio", "max_delay", "delay_count", "label")
 HISTOGRAM_FEATURES = ("limit_bal", "age", "avg_paid", "utilization")
 

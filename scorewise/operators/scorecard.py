@@ -19,6 +19,9 @@ from ..functions.columns import clip, dlit, sigmoid, slit
 from .woe import WoeModel
 
 MAX_TERMS = 10000
+SCORE_SUMMARY_DDL = "model string, score_mean double, score_median double, score_std double, score_min double, score_max double"
+SCORE_HISTOGRAM_DDL = ("model string, label int, bin int, lo double, hi double, n bigint, density double, "
+                       "median double")
 WOE_SUFFIX = "_WOE"
 
 

@@ -41,11 +41,20 @@ def current(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.current_scores(read_scores(spark, base_dir))
 
 
+def fitting(df: DataFrame, fit):
+    """Run ``fit`` (several passes) over df cached, then release the cache: the returned jobs read
+    their input once more rather than pinning it in executor memory."""
+    df = df.persist()
+    try:
+        return fit(df)
+    finally:
+        df.unpersist()
+
+
 def fitted_woe(spark: SparkSession, base_dir: str) -> tuple[DataFrame, W.BinEdges, DataFrame, W.WoeModel]:
-    """Bins and WOE of every candidate fitted on all distinct accounts; the accounts are cached for
-    the passes that follow."""
-    feats = features(spark, base_dir).persist()
-    edges, woe, model = W.fit_woe(feats)
+    """Bins and WOE of every candidate fitted on all distinct accounts."""
+    feats = features(spark, base_dir)
+    edges, woe, model = fitting(feats, W.fit_woe)
     return feats, edges, woe, model
 
 
@@ -72,7 +81,7 @@ def delay_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = features(spark, base_dir).persist()
+    feats = features(spark, base_dir)
     stats = FT.fit_scaler(feats)
     return FT.apply_scaler(feats.select("id", *C.NUMERIC_FEATURES), stats)
 
@@ -96,7 +105,7 @@ def validate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- splits and samples -------------------------------------------------------------------------
 def stratified_split(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc = accounts(spark, base_dir).select("id", "label").persist()
+    acc = accounts(spark, base_dir).select("id", "label")
     return SA.stratified_split(acc).select("id", "label", "split")
 
 
@@ -105,13 +114,11 @@ def split_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def sample_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    acc = accounts(spark, base_dir).persist()
-    return SA.sample_n(acc, 5000).select(*ACCOUNT_NAMES)
+    return SA.sample_n(accounts(spark, base_dir), 5000).select(*ACCOUNT_NAMES)
 
 
 def risk_scatter_sample(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = features(spark, base_dir).persist()
-    return SA.sample_n(feats, 5000).select("id", "utilization", "repay_ratio", "label")
+    return SA.sample_n(features(spark, base_dir), 5000).select("id", "utilization", "repay_ratio", "label")
 
 
 # -- profiling ----------------------------------------------------------------------------------
@@ -124,7 +131,8 @@ def class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return PR.feature_summary(features(spark, base_dir).persist())
+    return fitting(features(spark, base_dir), lambda f: spark.createDataFrame(PR.feature_summary(f).collect(),
+                                                                              PR.FEATURE_SUMMARY_DDL))
 
 
 def approx_feature_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,12 +190,12 @@ def bin_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quantile_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = features(spark, base_dir).persist()
-    return W.quantile_bins(feats, W.fit_edges(feats))
+    feats = features(spark, base_dir)
+    return W.quantile_bins(feats, fitting(feats, W.fit_edges))
 
 
 def approx_quantile_bins(spark: SparkSession, base_dir: str) -> DataFrame:
-    feats = features(spark, base_dir).persist()
+    feats = features(spark, base_dir)
     return W.quantile_bins(feats, W.fit_edges(feats, approx=True))
 
 
@@ -269,8 +277,8 @@ def account_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    scores = _scores_with(spark, base_dir, ()).select("model", "score").persist()
-    return SC.score_summary(scores)
+    scores = _scores_with(spark, base_dir, ()).select("model", "score")
+    return fitting(scores, lambda s: spark.createDataFrame(SC.score_summary(s).collect(), SC.SCORE_SUMMARY_DDL))
 
 
 def score_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -278,8 +286,8 @@ def score_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    scores = _scores_with(spark, base_dir, ("label",)).select("model", "label", "score").persist()
-    return SC.score_histogram(scores)
+    scores = _scores_with(spark, base_dir, ("label",)).select("model", "label", "score")
+    return fitting(scores, lambda s: spark.createDataFrame(SC.score_histogram(s).collect(), SC.SCORE_HISTOGRAM_DDL))
 
 
 # -- score tables: evaluation -------------------------------------------------------------------
@@ -320,7 +328,7 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.compare_models(current(spark, base_dir).persist()).select("model", "auc", "ks", "accuracy", "f1")
+    return M.compare_models(current(spark, base_dir)).select("model", "auc", "ks", "accuracy", "f1")
 
 
 def best_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -337,7 +345,7 @@ def recommended_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def metrics_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_dir(spark, "manifests", path_key(base_dir), "metrics_manifest")
-    ST.write_manifest(M.metrics_table(current(spark, base_dir).persist()), path)
+    ST.write_manifest(M.metrics_table(current(spark, base_dir)), path)
     return ST.read_manifest(spark, path, ST.METRICS_MANIFEST_DDL)
 
 
@@ -381,7 +389,7 @@ def fit_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) of default on the twelve WOE features of all distinct accounts."""
     feats, _, _, model = fitted_woe(spark, base_dir)
     woe_cols = [f"{f}_WOE" for f in C.WOE_MODEL_FEATURES]
-    rows = W.woe_transform(feats, model, C.WOE_MODEL_FEATURES).persist()
+    rows = W.woe_transform(feats, model, C.WOE_MODEL_FEATURES)
     lr = ML.fit_logistic(rows, woe_cols)
     ML.save_model(lr, work_dir(spark, "models", path_key(base_dir), "fit_logistic"))
     return ML.logistic_terms(lr, woe_cols, spark)
