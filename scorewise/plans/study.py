@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
-from ..functions.columns import encoded_dummy_columns
+from ..functions.columns import dlit, encoded_dummy_columns
 from ..operators import explain as EX
 from ..operators import features as FT
 from ..operators import metrics as M
@@ -278,13 +278,20 @@ class Study:
 
     def _run_decide(self) -> None:
         def build() -> dict:
-            scores = self.test_credit_scores()
-            prob = self.test_scores().where(F.col("model") == GBDT).select("id", "prob")
-            feats = self.encoded("test").select("id", "utilization", "repay_ratio")
-            # All three inputs are keyed by the test account id: two shuffle joins on one key.
-            out = (scores.join(prob, "id", "inner").join(feats, "id", "inner")
-                   .select("id", "label", "prob", "score", SC.approval(F.col("score"), self.config.approval_cutoff).alias("approved"),
-                           SC.watch_flag(F.col("utilization"), F.col("repay_ratio")).alias("watch")))
+            from .roundtrip import state_columns
+
+            selected = self.selected_features()
+            terms = {r["term"]: float(r["coef"]) for r in self.logistic_terms().collect()}
+            z = " + ".join([dlit(terms.pop("intercept"))] + [f"{dlit(c)} * `d_w_{t[:-4]}`" for t, c in sorted(terms.items())])
+            # Every input comes from the encoded test rows by projection: no join on the account id.
+            rows = self.encoded("test").select(
+                "id", "label", "utilization", "repay_ratio",
+                *[F.expr(e) for e in state_columns(self.scaler(), self.woe_model(), selected, "d_")])
+            rows = ML.with_probability(self.gbt(), rows, [f"d_s_{c}" for c in C.MODEL_FEATURES], "prob")
+            score = SC.credit_score_expr(F.expr(z))
+            out = rows.select("id", "label", "prob", score.alias("score"), "utilization", "repay_ratio").select(
+                "id", "label", "prob", "score", SC.approval(F.col("score"), self.config.approval_cutoff).alias("approved"),
+                SC.watch_flag(F.col("utilization"), F.col("repay_ratio")).alias("watch"))
             out.write.mode("overwrite").parquet(self.path("decide", "decisions"))
             return {}
 
