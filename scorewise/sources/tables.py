@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """card_accounts, cast to the declared types (a no-op when the file already has them)."""
     df = read_table(spark, base_dir, "card_accounts")
-    return df.select(*[F.col(n).cast(t).alias(n) for n, t in C.ACCOUNT_COLUMNS])
+    return df.select(*[F.expr(f"CAST(`{n}` AS {t}) AS `{n}`") for n, t in C.ACCOUNT_COLUMNS])
 
 
 def read_scores(spark: SparkSession, base_dir: str) -> DataFrame:
