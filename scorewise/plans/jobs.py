@@ -4,6 +4,8 @@ their results back from the run folder."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ from .study import GBDT, Study, StudyConfig
 ACCOUNT_NAMES = [n for n, _ in C.ACCOUNT_COLUMNS]
 
 
+def run_folder() -> str:
+    """A fresh folder name per call: a job writes its outputs where no earlier run wrote."""
+    return uuid.uuid4().hex[:12]
+
+
 # -- shared inputs ------------------------------------------------------------------------------
 def accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct accounts of card_accounts (a repeated id is an exact copy)."""
@@ -163,7 +170,7 @@ def profile_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every profile table under the work folder; return (report, rows, path) per table."""
     feats = features(spark, base_dir).persist()
     recoded = FT.recode_categories(feats)
-    out_dir = work_dir(spark, "profile", path_key(base_dir))
+    out_dir = work_dir(spark, "profile", path_key(base_dir), run_folder())
     reports = {
         "class_balance": PR.class_balance(feats),
         "value_counts": PR.value_counts(recoded),
@@ -226,7 +233,7 @@ def select_by_iv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def selection_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     _, edges, woe, _ = fitted_woe(spark, base_dir)
-    path = work_dir(spark, "manifests", path_key(base_dir), "selection_manifest")
+    path = work_dir(spark, "manifests", path_key(base_dir), run_folder(), "selection_manifest")
     ST.write_manifest(ST.selection_manifest(W.information_value(woe), edges.positions), path)
     return ST.read_manifest(spark, path, ST.SELECTION_MANIFEST_DDL)
 
@@ -344,7 +351,7 @@ def recommended_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metrics_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = work_dir(spark, "manifests", path_key(base_dir), "metrics_manifest")
+    path = work_dir(spark, "manifests", path_key(base_dir), run_folder(), "metrics_manifest")
     ST.write_manifest(M.metrics_table(current(spark, base_dir)), path)
     return ST.read_manifest(spark, path, ST.METRICS_MANIFEST_DDL)
 
@@ -366,7 +373,7 @@ def feature_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 def stage_tables_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the encoded rows partitioned by split and read them back with the declared schema."""
     s = _study(spark, base_dir, "preprocess")
-    path = s.path("roundtrip", "encoded")
+    path = s.scratch("encoded")
     ST.write_stage(s.encoded(), path)
     return ST.read_stage(spark, path, ST.ENCODED_DDL)
 
@@ -391,7 +398,7 @@ def fit_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     woe_cols = [f"{f}_WOE" for f in C.WOE_MODEL_FEATURES]
     rows = W.woe_transform(feats, model, C.WOE_MODEL_FEATURES)
     lr = ML.fit_logistic(rows, woe_cols)
-    ML.save_model(lr, work_dir(spark, "models", path_key(base_dir), "fit_logistic"))
+    ML.save_model(lr, work_dir(spark, "models", path_key(base_dir), run_folder(), "fit_logistic"))
     return ML.logistic_terms(lr, woe_cols, spark)
 
 

@@ -5,7 +5,9 @@
 Every stage reads the tables of the stages before it from the run folder, writes its own tables,
 manifests and models there, and finishes by writing a ``_STAGE_DONE`` marker. A stage whose marker
 exists is not run again, so a run stopped after any stage and started again redoes no finished
-stage and ends with the same saved state. The written tables also cut the lineage between stages,
+stage and ends with the same saved state. Each attempt at a stage writes into its own folder and
+the marker names the attempt that finished, so a rerun never overwrites or removes what an
+earlier, stopped attempt left behind. The written tables also cut the lineage between stages,
 so a lost executor costs at most a recomputation inside one stage.
 """
 
@@ -13,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -69,6 +72,8 @@ class Study:
         self.run_dir = run_dir.rstrip("/")
         self.config = config or StudyConfig()
         self.ran: list[str] = []
+        self.attempt = uuid.uuid4().hex[:12]
+        self._finished: dict[str, str] = {}
 
     @staticmethod
     def for_table(spark: SparkSession, base_dir: str, config: StudyConfig | None = None) -> "Study":
@@ -81,22 +86,33 @@ class Study:
         return Study(spark, read_accounts(spark, base_dir), work_dir(spark, "study", key), config)
 
     # -- bookkeeping ----------------------------------------------------------------------------
+    def _marker(self, stage: str) -> str:
+        return f"{self.run_dir}/{stage}/_STAGE_DONE"
+
     def path(self, stage: str, name: str) -> str:
-        return f"{self.run_dir}/{stage}/{name}"
+        """Folder of a stage output: the finished attempt's when the stage is done, else this run's."""
+        if stage not in self._finished and self.done(stage):
+            self._finished[stage] = self.report(stage)["attempt"]
+        return f"{self.run_dir}/{stage}/{self._finished.get(stage, self.attempt)}/{name}"
 
     def done(self, stage: str) -> bool:
-        return path_exists(self.spark, self.path(stage, "_STAGE_DONE"))
+        return stage in self._finished or path_exists(self.spark, self._marker(stage))
 
     def _stage(self, stage: str, build: Callable[[], dict]) -> None:
         if self.done(stage):
             return
-        info = build() or {}
-        write_text(self.spark, self.path(stage, "_STAGE_DONE"), json.dumps(info, default=str))
+        info = dict(build() or {}, attempt=self.attempt)
+        write_text(self.spark, self._marker(stage), json.dumps(info, default=str))
+        self._finished[stage] = self.attempt
         self.ran.append(stage)
         log.info("stage %s finished: %s", stage, info)
 
     def report(self, stage: str) -> dict:
-        return json.loads(read_text(self.spark, self.path(stage, "_STAGE_DONE")))
+        return json.loads(read_text(self.spark, self._marker(stage)))
+
+    def scratch(self, name: str) -> str:
+        """A folder of this run only, for outputs that are not stages."""
+        return f"{self.run_dir}/runs/{self.attempt}/{name}"
 
     def run(self, until: str = "decide") -> "Study":
         for stage in STAGES[: STAGES.index(until) + 1]:

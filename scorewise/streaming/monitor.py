@@ -3,8 +3,10 @@ the mean probability, with late rows counted in the day of their score time.
 
 No watermark drops late rows: every row counts however late it arrives. The aggregate state is
 one row per (model, day), so it stays small; repeated rows are removed by a deduplication on
-(id, model, scored_at) whose state lives in the checkpoint. Each micro-batch rewrites the complete,
-small result table, so a restart from the checkpoint counts no row twice.
+(id, model, scored_at) whose state lives in the checkpoint. Each micro-batch publishes the
+complete, small result table into its own ``batch=<id>`` folder and readers take the latest, so a
+restart from the checkpoint counts no row twice and never overwrites an earlier run's output (a
+replayed batch id rewrites only its own folder).
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_key, work_dir
+from ..session import list_dirs, path_key, work_dir
 from ..sources.tables import SCORE_DDL
 
 OUTPUT_DDL = "model string, day date, n_scores bigint, n_bad bigint, mean_prob double"
@@ -39,7 +41,7 @@ def start_monitor(spark: SparkSession, source_dir: str, glob: str, output: str,
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
 
     query = (daily_monitor(stream).writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -50,4 +52,12 @@ def start_monitor(spark: SparkSession, source_dir: str, glob: str, output: str,
 def run_score_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_dir(spark, "streams", "monitor", path_key(base_dir))
     start_monitor(spark, base_dir, "account_scores.parquet", f"{root}/output", f"{root}/checkpoint")
-    return spark.read.schema(OUTPUT_DDL).parquet(f"{root}/output")
+    return read_monitor(spark, f"{root}/output")
+
+
+def read_monitor(spark: SparkSession, output: str) -> DataFrame:
+    """The latest published monitor table."""
+    batches = [d for d in list_dirs(spark, output) if d.startswith("batch=")]
+    if not batches:
+        return spark.createDataFrame([], OUTPUT_DDL)
+    return spark.read.schema(OUTPUT_DDL).parquet(f"{output}/{max(batches)}")

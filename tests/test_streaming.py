@@ -11,7 +11,7 @@ from scorewise.operators import features as FT
 from scorewise.operators import scorecard as SC
 from scorewise.operators import woe as W
 from scorewise.sources.tables import distinct_accounts, read_accounts, read_coefficients, read_scores
-from scorewise.streaming.monitor import OUTPUT_DDL, daily_monitor, start_monitor
+from scorewise.streaming.monitor import daily_monitor, read_monitor, start_monitor
 from scorewise.streaming.scoring import OUTPUT_DDL as SCORE_DDL
 from scorewise.streaming.scoring import start_scoring
 
@@ -76,6 +76,6 @@ def test_monitor_stream_restart(spark):
         start_monitor(spark, src, "scores-*.parquet", out, ckpt)
     # A restart with nothing new keeps the result as it is.
     start_monitor(spark, src, "scores-*.parquet", out, ckpt)
-    got = spark.read.schema(OUTPUT_DDL).parquet(out)
+    got = read_monitor(spark, out)
     expected = daily_monitor(scores)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns)
