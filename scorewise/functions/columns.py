@@ -83,38 +83,12 @@ def ratio_feature_sql() -> dict[str, str]:
     return {"utilization": util, "repay_ratio": repay, "severe_delay": severe}
 
 
-def derived_feature_sql() -> dict[str, str]:
-    """SQL of the seven behaviour features over the raw columns, in output order (inlined)."""
-    base = base_feature_sql()
-    ratio = ratio_feature_sql()
-    inline = {k: v.replace("avg_paid", f"({base['avg_paid']})").replace("avg_bill", f"({base['avg_bill']})")
-              .replace("max_delay", f"({base['max_delay']})") for k, v in ratio.items()}
-    return {"avg_paid": base["avg_paid"], "avg_bill": base["avg_bill"], "utilization": inline["utilization"],
-            "repay_ratio": inline["repay_ratio"], "max_delay": base["max_delay"], "delay_count": base["delay_count"],
-            "severe_delay": inline["severe_delay"]}
-
-
-def derived_feature_columns() -> list[Column]:
-    """The seven behaviour features as named expressions over the raw columns."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in derived_feature_sql().items()]
-
-
 # -- categories -----------------------------------------------------------------------------------
 def recode_sql(code: str, codebook: Mapping[int, str]) -> str:
     """Map integer codes to labels; unlisted codes and null give null."""
     return case_sql([(f"{code} = {k}", slit(v)) for k, v in codebook.items()], "CAST(NULL AS STRING)")
 
 
-def recode(code: Column | str, codebook: Mapping[int, str]) -> Column:
-    name = code if isinstance(code, str) else None
-    if name is None:
-        expr = None
-        for k, v in codebook.items():
-            expr = F.when(code == k, F.lit(v)) if expr is None else expr.when(code == k, F.lit(v))
-        return expr.otherwise(F.lit(None).cast("string"))
-    return F.expr(recode_sql(ident(name), codebook))
-
-
 def recoded_columns() -> list[Column]:
     return [F.expr(f"{recode_sql(ident(g), book)} AS {g}") for g, book in C.CATEGORY_CODEBOOKS.items()]
 
@@ -167,9 +141,5 @@ def uniform_hash(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(seed), *[col_or(c) for c in cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
 
 
-def uniform_hash_sql(seed: int, *cols: str) -> str:
-    return f"(xxhash64({int(seed)}, {', '.join(cols)}) & 9223372036854775807L)"
-
-
 def sigmoid(z: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))

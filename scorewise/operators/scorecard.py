@@ -79,11 +79,6 @@ def load_models(coefficients: DataFrame) -> dict[str, dict]:
     return models
 
 
-def woe_features_of(models: dict[str, dict]) -> list[str]:
-    feats = {t[: -len(WOE_SUFFIX)] for m in models.values() for t, _ in m["terms"] if t.endswith(WOE_SUFFIX)}
-    return sorted(feats)
-
-
 def log_odds_sql(model: dict, woe: WoeModel) -> str:
     """intercept + sum of coef * WOE, the terms added in name order. A term that is not a WOE
     feature of the account contributes 0."""

@@ -10,7 +10,6 @@ projection with no join and no shuffle.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -65,13 +64,6 @@ def long_candidates(accounts: DataFrame, candidates: Sequence[str] = C.CANDIDATE
     return candidates_long(accounts, candidates)
 
 
-def value_label_counts(long_df: DataFrame) -> DataFrame:
-    """(feature, value, n, n_bad) over non-null values."""
-    return (long_df.where(F.col("value").isNotNull())
-            .groupBy("feature", "value")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(C.LABEL).cast("bigint")).alias("n_bad")))
-
-
 def bin_count(accounts: DataFrame, candidates: Sequence[str] = C.CANDIDATES, n_bins: int = C.N_BINS) -> DataFrame:
     """(feature, n_distinct, q): exact distinct non-null values and the bin count to request."""
     spark = accounts.sparkSession
