@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from scorewise.llm.common import read_table
 from scorewise.llm.tokens import slices
-from scorewise.llm.words import ALPHANUMERIC, words_of
+from scorewise.llm.words import ALPHANUMERIC, HASHED_BYTES, words_of
 
 WINDOW = 10
 #: Bytes of item texts that one block holds, unless a single item is longer.
@@ -171,7 +171,7 @@ def find_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, bloc
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             block = block_of(shared.value, window)
             for batch in batches:
-                for piece in slices(batch, batch.schema.names[column]):
+                for piece in slices(batch, batch.schema.names[column], HASHED_BYTES):
                     n_words, spans, found, longest = find_in_shard(piece.column(column), block)
                     if not first:
                         for i, old in enumerate(piece.column(piece.num_columns - 1).to_pylist()):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from scorewise.llm.common import read_table, saved
 from scorewise.llm.components import connected_components
 from scorewise.llm.tokens import slices
-from scorewise.llm.words import NOT_SPACE, Words, mix, words_of
+from scorewise.llm.words import HASHED_BYTES, NOT_SPACE, Words, mix, words_of
 
 SHINGLE = 5
 BANDS, ROWS = 32, 4
@@ -85,7 +85,7 @@ def sign_documents(docs: DataFrame, bands: int = BANDS, rows: int = ROWS) -> Dat
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", HASHED_BYTES):
                 sets, n = shingle_sets(piece.column("text")), piece.num_rows
                 size = np.diff(sets.bounds)
                 filled = np.flatnonzero(size)
@@ -114,7 +114,7 @@ def _sets_of(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """The shingle set of each class, from the text of the document that stands for it."""
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in slices(batch, "text"):
+            for piece in slices(batch, "text", HASHED_BYTES):
                 sets = shingle_sets(piece.column("text"))
                 lists = pa.ListArray.from_arrays(sets.bounds.astype(np.int32), pa.array(sets.hashes.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([piece.column("node"), lists], ["node", "shingles"])

@@ -116,12 +116,12 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def slices(batch: pa.RecordBatch, column: str):
-    """Parts of a batch whose texts hold about SLICE_BYTES."""
+def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES):
+    """Parts of a batch whose texts hold about `most` bytes."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
-        until = int(np.searchsorted(size, (size[at - 1] if at else 0) + SLICE_BYTES, side="right"))
+        until = int(np.searchsorted(size, (size[at - 1] if at else 0) + most, side="right"))
         yield batch.slice(at, max(1, until - at))
         at = max(at + 1, until)
 
