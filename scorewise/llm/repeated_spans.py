@@ -151,12 +151,12 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Adds to documents with a `doc_id` and `text` the struct `rest`: bytes left (`kept`), `n_bytes`, `n_removed` and `n_spans`.
+    """Adds to documents with a `doc_id` and `text` the struct `rest`: bytes left (`kept`), `n_bytes`, `n_removed`, `n_spans` and `text`.
 
     Null and empty texts have no bytes. All occurrences are removed, the first one too. Rows repeated with their doc_id are
-    occurrences like any other. Cuts may fall inside a character; `kept` is therefore binary.
+    occurrences like any other. Cuts may fall inside a character; `kept` is therefore binary, and `text` lacks such broken characters.
     """
-    fields = "kept binary, n_bytes long, n_removed long, n_spans long"
+    fields = "kept binary, n_bytes long, n_removed long, n_spans long, text string"
     keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id"), F.col("text").cast("string")))
     spans = saved(repeated_spans(keyed.select(F.col("_row").alias("row"), F.col("text").cast("string").alias("text")), window), "repeated-spans")
     names = docs.columns
@@ -174,8 +174,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                 start, end = merge_spans(*(flat.field(i).to_numpy().astype(np.int64) for i in (0, 1)))
                 kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)], strict=True))
                 out.append((kept, len(data), int((end - start).sum()), len(start)))
-            rest = pa.StructArray.from_arrays([pa.array([o[i] for o in out], t) for i, t in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))],
-                                              ["kept", "n_bytes", "n_removed", "n_spans"])
+            columns = [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
+            rest = pa.StructArray.from_arrays([*columns, pa.array([o[0].decode("utf-8", "ignore") for o in out], pa.string())],
+                                              ["kept", "n_bytes", "n_removed", "n_spans", "text"])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], rest], names=[*names, "rest"])
 
     joined = keyed.join(spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans")), "_row", "left").select(*names, "_spans")
