@@ -71,22 +71,25 @@ def learn_trigrams(docs: DataFrame, languages: list[str]) -> np.ndarray:
     return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
-def add_likelihoods(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """Adds `likelihoods`, one log-likelihood per language, null for texts without letters."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = docs.columns
+def likelihoods(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One log-likelihood per text and language, and which texts have no letters."""
+    bucket, text = trigrams(texts)
+    found = np.column_stack([np.bincount(text, row[bucket], len(texts)) for row in model]) * TRIGRAM_WEIGHT
+    return found, np.bincount(text, minlength=len(texts)) == 0
+
+
+def likeliest(rows: DataFrame, model: np.ndarray) -> DataFrame:
+    """Per document its `host`, `suffix` and the number of the language that its text alone speaks for, null without letters."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "_text", HASHED_BYTES):
-                bucket, text = trigrams(piece.column("_text"))
-                n = piece.num_rows
-                found = np.column_stack([np.bincount(text, row[bucket], n) for row in shared.value]) * TRIGRAM_WEIGHT
-                blank = np.bincount(text, minlength=n) == 0
-                lists = pa.array([None if b else f for b, f in zip(blank.tolist(), found.tolist(), strict=True)], pa.list_(pa.float64()))
-                yield pa.RecordBatch.from_arrays([*piece.columns, lists], names=[*names, "likelihoods"])
+                likely, blank = likelihoods(piece.column("_text"), shared.value)
+                best = pa.array(likely.argmax(axis=1).astype(np.int32), mask=blank)
+                yield pa.RecordBatch.from_arrays([piece.column("host"), piece.column("suffix"), best], ["host", "suffix", "best"])
 
-    return docs.mapInArrow(score, docs.withColumn("likelihoods", F.array(F.lit(0.0))).schema)
+    return rows.select("_text", "host", "suffix").mapInArrow(choose, "host string, suffix string, best int")
 
 
 def host_priors(likely: DataFrame, n_languages: int) -> DataFrame:
@@ -101,8 +104,8 @@ def host_priors(likely: DataFrame, n_languages: int) -> DataFrame:
         total = F.aggregate(own, F.lit(0.0), lambda s, x: s + x)
         return F.zip_with(own, above, lambda x, p: (x + SMOOTHING * p) / (total + SMOOTHING))
 
-    everything = [r.n for r in counts.groupBy("best").agg(F.sum("n").alias("n")).collect()]
-    shares = {r.best: r.n / sum(everything) for r in counts.groupBy("best").agg(F.sum("n").alias("n")).collect()}
+    totals = {r.best: r.n for r in counts.groupBy("best").agg(F.sum("n").alias("n")).collect()}
+    shares = {best: n / sum(totals.values()) for best, n in totals.items()}
     whole = F.array(*(F.lit((shares.get(i, 0) + 1e-3) / (1 + 1e-3 * n_languages)) for i in range(n_languages)))
     suffixes = spread(counts, "suffix").withColumn("whole", whole).select("suffix", smoothed("counts", "whole").alias("above"))
     return spread(counts, "host", "suffix").join(suffixes, "suffix").select("host", smoothed("counts", "above").alias("prior"))
@@ -126,22 +129,30 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
     if not languages:
         return docs.withColumn("identified", F.struct(F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted")))
     model = learn_trigrams(rows.select("declared", F.col("_text").alias("text")), languages)
-    likely = add_likelihoods(rows.select("_text", "host", "suffix"), model)
-    priors = saved(host_priors(likely.select("host", "suffix", (F.array_position("likelihoods", F.array_max("likelihoods")) - 1).alias("best")), len(languages)), "host-priors")
-
-    known = F.array(*map(F.lit, languages))
-    wrong = math.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1)) if len(languages) > 1 else 0.0
-    scored = add_likelihoods(rows.select("_doc", "_text", "declared", "host"), model).drop("_text").join(priors, "host", "left")
-    flat = F.transform(known, lambda _: F.lit(1.0))
-    witness = F.transform(known, lambda x: F.when(F.col("declared").isNull() | ~F.array_contains(known, F.col("declared")), 0.0)
-                          .when(x == F.col("declared"), math.log(DECLARED_RIGHT)).otherwise(wrong))
-    scored = scored.withColumn("_prior", F.zip_with(F.coalesce("prior", flat), witness, lambda p, w: F.log(p) + w))
-    scored = scored.withColumn("_sum", F.zip_with("likelihoods", "_prior", lambda a, b: a + b)).withColumn("_top", F.array_max("_sum"))
-    probability = 1 / F.aggregate("_sum", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("_top")))
-    language = F.element_at(known, F.array_position("_sum", F.col("_top")).cast("int"))
-    return scored.select(*(F.col("_doc").getField(c).alias(c) for c in names), F.struct(
-        F.when(F.col("_top").isNotNull(), language).alias("language"), F.coalesce(probability, F.lit(0.0)).alias("probability"),
-        F.coalesce(probability >= LEAST_PROBABILITY, F.lit(False)).alias("accepted")).alias("identified"))
+    priors = saved(host_priors(likeliest(rows, model), len(languages)), "host-priors")
+    shared = docs.sparkSession.sparkContext.broadcast((model, languages))
+
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, languages = shared.value
+        witness = np.log(np.full((len(languages) + 1, len(languages)), (1 - DECLARED_RIGHT) / max(1, len(languages) - 1)))
+        np.fill_diagonal(witness, math.log(DECLARED_RIGHT))
+        witness[-1] = 0
+        number = {x: i for i, x in enumerate(languages)}
+        for batch in batches:
+            for piece in slices(batch, "_text", HASHED_BYTES):
+                likely, blank = likelihoods(piece.column("_text"), model)
+                prior = np.array([p or [1.0] * len(languages) for p in piece.column("prior").to_pylist()])
+                total = likely + np.log(prior) + witness[[number.get(x, -1) for x in piece.column("declared").to_pylist()]]
+                best = total.argmax(axis=1)
+                probability = np.where(blank, 0, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1))
+                found = pa.StructArray.from_arrays(
+                    [pa.array([None if b else languages[i] for b, i in zip(blank.tolist(), best.tolist(), strict=True)], pa.string()),
+                     pa.array(probability), pa.array(probability >= LEAST_PROBABILITY)], ["language", "probability", "accepted"])
+                yield pa.RecordBatch.from_arrays([piece.column("_doc"), found], names=["_doc", "identified"])
+
+    joined = rows.select("_doc", "_text", "declared", "host").join(priors, "host", "left").select("_doc", "_text", "declared", "prior")
+    schema = rows.select("_doc", F.expr("named_struct('language', '', 'probability', 0D, 'accepted', true)").alias("identified")).schema
+    return joined.mapInArrow(identify, schema).select(*(F.col("_doc").getField(c).alias(c) for c in names), "identified")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
