@@ -27,7 +27,7 @@ END_ID = 1
 GRAIN = 8
 #: Patterns whose sequences would be padded by more than this share are not used.
 MOST_PADDING = 0.01
-#: The program ends when its patterns are proven to need at most this share more sequences than the best ones.
+#: The program ends when its patterns are proven to need at most this share, or one sequence, more than the best ones.
 TOLERANCE = 5e-4
 ENCODED = "row long, doc_id long, n_tokens long, ids binary"
 PIECES = ("doc_id long, sequence_id long, offset long, start long, length long, doc_tokens long, ids binary")
@@ -56,14 +56,16 @@ def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> li
     """Patterns and how often to use each (a fraction) so that the sizes' demand takes nearly the fewest sequences.
 
     Revised simplex: the basis starts with one pattern per size, and the pattern of best price enters until the
-    price proves the solution to be within TOLERANCE of the optimum.
+    price proves the solution to be within TOLERANCE, or one sequence, of the optimum.
     """
     basis = np.diag((capacity // sizes).astype(float))
     inverse, used = np.linalg.inv(basis), demand / np.diag(basis)
     for step in range(1, 50 * len(sizes) + 50):
         duals = inverse.sum(axis=0)
         pattern, value = price(np.maximum(duals, 0), sizes, capacity)
-        if value <= 1 + TOLERANCE:
+        # Dividing the solution by the best price gives a bound that no set of patterns can beat.
+        total = float(used.sum())
+        if total - total / value <= max(1, TOLERANCE * total):
             break
         change = inverse @ pattern
         ratio = np.where(change > 1e-9, used / np.where(change > 1e-9, change, 1), np.inf)
