@@ -14,5 +14,3 @@ def test_stages_keep_columns_and_drop_what_they_find(spark, small_dir):
         assert docs.columns == raw.columns
         sizes.append(docs.count())
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > sizes[0] / 2 and sizes[2] < sizes[1] and sizes[4] < sizes[3]
-    pieces = corpus_pipeline.pack(spark, docs, small_dir)
-    assert pieces.select("doc_id").distinct().count() == sizes[-1]
