@@ -52,32 +52,39 @@ def price(values: np.ndarray, sizes: np.ndarray, capacity: int) -> tuple[np.ndar
     return pattern, float(best[capacity])
 
 
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Matrix product by numpy's own loops: the threads of a linear algebra library can hang in a process that has forked."""
+    return np.einsum("ij,j...->i...", a, b)
+
+
 def cutting_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, float]]:
     """Patterns and how often to use each (a fraction) so that the sizes' demand takes nearly the fewest sequences.
 
     Revised simplex: the basis starts with one pattern per size, and the pattern of best price enters until the
-    price proves the solution to be within TOLERANCE, or one sequence, of the optimum.
+    price, or the sum of all lengths, proves the solution to be within TOLERANCE, or one sequence, of the optimum.
     """
     basis = np.diag((capacity // sizes).astype(float))
-    inverse, used = np.linalg.inv(basis), demand / np.diag(basis)
+    inverse, used = np.diag(1 / np.diag(basis)), demand / np.diag(basis)
+    bound = float((sizes * demand).sum()) / capacity
     for step in range(1, 50 * len(sizes) + 50):
         duals = inverse.sum(axis=0)
         pattern, value = price(np.maximum(duals, 0), sizes, capacity)
         # Dividing the solution by the best price gives a bound that no set of patterns can beat.
         total = float(used.sum())
-        if total - total / value <= max(1, TOLERANCE * total):
+        bound = max(bound, total / value)
+        if total - bound <= max(1, TOLERANCE * total):
             break
-        change = inverse @ pattern
-        ratio = np.where(change > 1e-9, used / np.where(change > 1e-9, change, 1), np.inf)
-        leaves = int(ratio.argmin())
+        change = product(inverse, pattern)
+        ratio = np.where(change > 1e-7, used / np.where(change > 1e-7, change, 1), np.inf)
+        # Of patterns that run out together, the one with the largest share leaves: small divisors would blur the inverse.
+        leaves = int(np.where(ratio <= ratio.min() + 1e-9, change, 0).argmax())
         basis[:, leaves] = pattern
-        if step % 100:
-            row = inverse[leaves] / change[leaves]
-            inverse -= np.outer(change, row)
-            inverse[leaves] = row
-        else:
-            inverse = np.linalg.inv(basis)
-        used = np.maximum(inverse @ demand, 0)
+        row = inverse[leaves] / change[leaves]
+        inverse -= change[:, None] * row
+        inverse[leaves] = row
+        if step % 100 == 0:  # One Newton step removes the rounding errors gathered so far.
+            inverse = 2 * inverse - product(inverse, product(basis, inverse))
+        used = np.maximum(product(inverse, demand), 0)
     return [(basis[:, i], used[i]) for i in range(len(sizes)) if used[i] > 0]
 
 
@@ -92,7 +99,7 @@ def plan_patterns(histogram: dict[int, int], capacity: int, grain: int) -> tuple
         times, pattern = math.floor(times + 1e-6), pattern.astype(np.int64)
         here = pattern > 0
         times = min(times, int(((demand.astype(np.int64) - rank)[here] // pattern[here]).min()))
-        if times > 0 and (pattern @ sizes) * grain >= (1 - MOST_PADDING) * capacity:
+        if times > 0 and (pattern * sizes).sum() * grain >= (1 - MOST_PADDING) * capacity:
             for i in np.flatnonzero(here).tolist():
                 rows.append((int(sizes[i]), int(rank[i]), int(rank[i] + times * pattern[i]), int(pattern[i]), sequences))
             rank += times * pattern

@@ -31,7 +31,6 @@ def test_token_files_hold_every_id(spark, small_dir, ids):
     assert {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_files(spark, small_dir).collect()} == want
 
 
-@pytest.mark.skip(reason="known fault: the cutting-stock program may not finish")
 def test_packing_places_every_id_once(spark, small_dir, ids):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in packed_pieces(spark, small_dir).collect():
