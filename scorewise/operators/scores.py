@@ -2,7 +2,7 @@
 
 Each upsert merges the incoming scoring rows with the latest version of the table by the same
 reduction as ``current_scores`` (latest non-null score wins) and writes the result as a new
-version folder; readers always take the highest version. The merge is idempotent: upserting rows
+version folder; readers take the highest finished version, so a stopped write loses no rows. The merge is idempotent: upserting rows
 that are already merged produces the same rows.
 """
 
@@ -10,15 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import list_dirs
+from ..session import list_dirs, path_exists
 from .metrics import current_scores
 
 CURRENT_DDL = "id bigint, model string, prob double, label int, scored_at timestamp"
 
 
 def latest_version(spark: SparkSession, table: str) -> str | None:
-    versions = [d for d in list_dirs(spark, table) if d.startswith("v=")]
-    return f"{table}/{max(versions)}" if versions else None
+    """The newest version whose write was finished."""
+    versions = (f"{table}/{d}" for d in sorted(list_dirs(spark, table), reverse=True) if d.startswith("v="))
+    return next((v for v in versions if path_exists(spark, f"{v}/_SUCCESS")), None)
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
@@ -32,8 +33,7 @@ def upsert_current_scores(spark: SparkSession, incoming: DataFrame, table: str)
     rows = incoming.select("id", "model", "prob", "label", "scored_at")
     if existing is not None:
         rows = rows.unionByName(existing)
-    prev = latest_version(spark, table)
-    n = int(prev.rsplit("v=", 1)[1]) + 1 if prev else 1
+    n = max((int(d[2:]) for d in list_dirs(spark, table) if d.startswith("v=")), default=0) + 1
     path = f"{table}/v={n:08d}"
-    current_scores(rows).write.mode("overwrite").parquet(path)
+    current_scores(rows).write.parquet(path)
     return spark.read.schema(CURRENT_DDL).parquet(path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="scorewise-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
@@ -51,13 +54,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a report) atomically enough for a restart check."""
+    """Write a small text file (a marker or a report) that appears under its name only once it is complete."""
     fs, p = _jvm_path(spark, path)
-    out = fs.create(p, True)
+    part = p.suffix(f".{uuid.uuid4().hex}.part")
+    out = fs.create(part, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if not fs.rename(part, p) and not fs.exists(p):
+        raise OSError(f"{path} could not be written")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

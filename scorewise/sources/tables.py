@@ -40,3 +40,8 @@ def distinct_accounts(accounts: DataFrame, key: str = C.KEY) -> DataFrame:
     """One row per account. A repeated key is an exact copy of its row, so keeping any one row per
     key is exact; the hash aggregate on the key is the only shuffle."""
     return accounts.dropDuplicates([key])
+
+
+def table_pattern(base_dir: str, name: str) -> str:
+    """A path pattern that matches only the named table. Streams take a pattern for a single file as well as for a folder of part files."""
+    return f"{base_dir}/{name}.parque[t]"

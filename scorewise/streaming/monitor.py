@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import list_dirs, path_key, work_dir
-from ..sources.tables import SCORE_DDL
+from ..session import list_dirs, path_exists, path_key, work_dir
+from ..sources.tables import SCORE_DDL, table_pattern
 
 OUTPUT_DDL = "model string, day date, n_scores bigint, n_bad bigint, mean_prob double"
 MICROS_PER_DAY = 86_400_000_000
@@ -35,10 +35,10 @@ def daily_monitor(scores: DataFrame) -> DataFrame:
                  F.avg("prob").alias("mean_prob")))
 
 
-def start_monitor(spark: SparkSession, source_dir: str, glob: str, output: str, checkpoint: str,
-                  max_files_per_trigger: int = 1):
-    stream = (spark.readStream.schema(SCORE_DDL).option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+def start_monitor(spark: SparkSession, source: str, output: str, checkpoint: str,
+                  max_files_per_trigger: int = 1000):
+    """Start the monitor over the score files and folders that the path pattern ``source`` matches and process everything available."""
+    stream = (spark.readStream.schema(SCORE_DDL).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id:012d}")
@@ -51,13 +51,13 @@ def start_monitor(spark: SparkSession, source_dir: str, glob: str, output: str,
 
 def run_score_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     root = work_dir(spark, "streams", "monitor", path_key(base_dir))
-    start_monitor(spark, base_dir, "account_scores.parquet", f"{root}/output", f"{root}/checkpoint")
+    start_monitor(spark, table_pattern(base_dir, "account_scores"), f"{root}/output", f"{root}/checkpoint")
     return read_monitor(spark, f"{root}/output")
 
 
 def read_monitor(spark: SparkSession, output: str) -> DataFrame:
-    """The latest published monitor table."""
-    batches = [d for d in list_dirs(spark, output) if d.startswith("batch=")]
+    """The latest monitor table that was published in full."""
+    batches = [d for d in list_dirs(spark, output) if d.startswith("batch=") and path_exists(spark, f"{output}/{d}/_SUCCESS")]
     if not batches:
         return spark.createDataFrame([], OUTPUT_DDL)
     return spark.read.schema(OUTPUT_DDL).parquet(f"{output}/{max(batches)}")

@@ -17,7 +17,7 @@ from ..operators import features as FT
 from ..operators import scorecard as SC
 from ..operators import woe as W
 from ..session import path_key, work_dir
-from ..sources.tables import distinct_accounts, read_accounts, read_coefficients
+from ..sources.tables import distinct_accounts, read_accounts, read_coefficients, table_pattern
 
 OUTPUT_DDL = "id bigint, score double, approved boolean"
 
@@ -30,14 +30,13 @@ def scoring_stream(stream: DataFrame, model: dict, woe: W.WoeModel, cutoff: floa
     return feats.select("id", score.alias("score")).withColumn("approved", SC.approval(F.col("score"), cutoff))
 
 
-def start_scoring(spark: SparkSession, source_dir: str, glob: str, model: dict, woe: W.WoeModel,
-                  output: str, checkpoint: str, max_files_per_trigger: int = 1):
-    """Start the stream over the account files under ``source_dir`` matching ``glob`` and process
+def start_scoring(spark: SparkSession, source: str, model: dict, woe: W.WoeModel,
+                  output: str, checkpoint: str, max_files_per_trigger: int = 1000):
+    """Start the stream over the account files and folders that the path pattern ``source`` matches and process
     everything available, appending to the Parquet table ``output``."""
     from ..config import ACCOUNT_DDL
 
-    stream = (spark.readStream.schema(ACCOUNT_DDL).option("pathGlobFilter", glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    stream = (spark.readStream.schema(ACCOUNT_DDL).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
     query = (scoring_stream(stream, model, woe).writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(output))
     query.awaitTermination()
@@ -46,12 +45,13 @@ def start_scoring(spark: SparkSession, source_dir: str, glob: str, model: dict,
 
 def run_stream_scoring(spark: SparkSession, base_dir: str, model_name: str = "woe_lr_2026a") -> DataFrame:
     """Fit WOE bins on the whole card_accounts table, then stream that table through the scorecard
-    of ``model_name``; returns the output table."""
+    of ``model_name``; returns the output table. An unknown model is an error."""
+    models = SC.load_models(read_coefficients(spark, base_dir).where(F.col("model") == model_name))
+    if model_name not in models:
+        raise ValueError(f"no coefficients are saved for the model {model_name!r}")
     feats = FT.derive_features(distinct_accounts(read_accounts(spark, base_dir))).persist()
     _, _, woe = W.fit_woe(feats)
     feats.unpersist()
-    models = SC.load_models(read_coefficients(spark, base_dir).where(F.col("model") == model_name))
-    model = models.get(model_name, {"intercept": 0.0, "terms": []})
     root = work_dir(spark, "streams", "scoring", path_key(base_dir), model_name)
-    start_scoring(spark, base_dir, "card_accounts.parquet", model, woe, f"{root}/output", f"{root}/checkpoint")
+    start_scoring(spark, table_pattern(base_dir, "card_accounts"), models[model_name], woe, f"{root}/output", f"{root}/checkpoint")
     return spark.read.schema(OUTPUT_DDL).parquet(f"{root}/output")

@@ -4,6 +4,7 @@ current-scores table."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 from scorewise import config as C
@@ -97,3 +98,12 @@ def test_current_scores_upsert(spark):
     newer = spark.createDataFrame([(1, "gbdt", 0.1, 0, t + dt.timedelta(days=9))], df.schema)
     got = {(r["id"], r["model"]): r["prob"] for r in upsert_current_scores(spark, newer, table).collect()}
     assert got[(1, "gbdt")] == 0.1 and got[(2, "logistic")] == 0.7
+
+
+def test_current_scores_survive_a_stopped_write(spark):
+    t = dt.datetime(2026, 11, 1, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(i, "gbdt", i / 10, 0, t) for i in range(5)], "id bigint, model string, prob double, label int, scored_at timestamp")
+    table = tempfile.mkdtemp(prefix="scorewise-current-") + "/current"
+    upsert_current_scores(spark, rows, table)
+    os.makedirs(f"{table}/v=00000002/_temporary")
+    assert upsert_current_scores(spark, rows.limit(1), table).count() == 5

@@ -11,7 +11,7 @@ from scorewise.operators import features as FT
 from scorewise.operators import scorecard as SC
 from scorewise.operators import woe as W
 from scorewise.sources.tables import distinct_accounts, read_accounts, read_coefficients, read_scores
-from scorewise.streaming.monitor import daily_monitor, read_monitor, start_monitor
+from scorewise.streaming.monitor import daily_monitor, read_monitor, run_score_monitor, start_monitor
 from scorewise.streaming.scoring import OUTPUT_DDL as SCORE_DDL
 from scorewise.streaming.scoring import start_scoring
 
@@ -54,7 +54,7 @@ def test_scoring_stream_restart(spark):
     out, ckpt = f"{work}/out", f"{work}/ckpt"
     for i, stage in enumerate(staged):
         _move_into(spark, stage, src, f"accounts-{i}.parquet")
-        start_scoring(spark, src, "accounts-*.parquet", model, woe, out, ckpt)
+        start_scoring(spark, f"{src}/accounts-*.parquet", model, woe, out, ckpt)
     got = spark.read.schema(SCORE_DDL).parquet(out)
     assert got.count() == got.select("id").distinct().count() == feats.count()
     expected = (SC.score_with_coefficients(feats, read_coefficients(spark, base).where(F.col("model") == "woe_lr_2026a"), woe)
@@ -73,9 +73,17 @@ def test_monitor_stream_restart(spark):
     out, ckpt = f"{work}/out", f"{work}/ckpt"
     for i, stage in enumerate(staged):
         _move_into(spark, stage, src, f"scores-{i}.parquet")
-        start_monitor(spark, src, "scores-*.parquet", out, ckpt)
+        start_monitor(spark, f"{src}/scores-*.parquet", out, ckpt)
     # A restart with nothing new keeps the result as it is.
-    start_monitor(spark, src, "scores-*.parquet", out, ckpt)
+    start_monitor(spark, f"{src}/scores-*.parquet", out, ckpt)
     got = read_monitor(spark, out)
     expected = daily_monitor(scores)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns)
+
+
+def test_monitor_reads_a_table_of_part_files(spark):
+    scores, folder = read_scores(spark, data_dir("sf0.001")), tempfile.mkdtemp(prefix="scorewise-parts-")
+    scores.repartition(3).write.parquet(f"{folder}/account_scores.parquet")
+    for base in (folder, data_dir("sf0.001")):
+        got = run_score_monitor(spark, base)
+        assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in daily_monitor(scores).collect()], got.columns)
