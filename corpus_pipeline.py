@@ -13,6 +13,9 @@ from scorewise.llm.packing import pack_documents
 from scorewise.llm.repeated_spans import remove_repeats
 from scorewise.llm.tokens import tokenizer_file
 
+#: A passage of so many words, or of the bytes that `remove_repeats` looks for, is removed where it repeats.
+PASSAGE_WORDS = 51
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language, with `lang` as identified; texts without letters go."""
@@ -31,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that they share; those that hold nothing else go."""
-    left = remove_repeats(docs).where("rest.n_removed = 0 OR length(trim(rest.text)) > 0")
+    left = remove_repeats(docs, words=PASSAGE_WORDS).where("rest.n_removed = 0 OR length(trim(rest.text)) > 0")
     text = F.when(F.col("rest.n_removed") > 0, F.col("rest.text")).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 

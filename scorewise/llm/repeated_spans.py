@@ -5,11 +5,13 @@ the same place, so only windows around repeated anchors can repeat. The windows
 their union occurs twice, all of them repeat. Where it does not, they are split into blocks and then single windows, one
 occurrence standing for all equal ones. Every test counts equal hashes, with partial counts before each shuffle, so a
 passage that a third of all documents share costs no more than a rare one. Windows are told apart by 128-bit hashes.
+
+Windows can also be counted in words. A text is then a row of word hashes instead of bytes, and all else stays the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,8 @@ from pyspark.sql import functions as F
 from scorewise.llm.common import read_table, saved
 from scorewise.llm.decontamination import merge_spans
 from scorewise.llm.tokens import slices
-from scorewise.llm.words import BYTE_VALUES, HASHED_BYTES, byte_values, mix, prefix_hashes, span_hashes, text_bytes_of
+from scorewise.llm.words import (ALPHANUMERIC, BYTE_VALUES, HASHED_BYTES, LOWER, NOT_SPACE, byte_values, mix, prefix_hashes, span_hashes,
+                                 text_bytes_of, word_spans)
 
 WINDOW = 400
 BLOCK = 16
@@ -27,12 +30,35 @@ PLACE = np.uint64((1 << 28) - 1)
 OTHER_VALUES = byte_values(0x2545F4914F6CDD1D)
 ANCHORS = "row long, low int, size int, place int, core long, key_a long, key_b long"
 BLOCKS = "of_a long, of_b long, n long, low int, size int, core long, key_a long, key_b long"
+#: Turns texts into one array of bytes or of word hashes, and the n+1 bounds of the texts in it.
+Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def _bare_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the words between white space, without the ASCII marks around them; words of marks alone stay whole."""
+    start, end = word_spans(data, bounds, NOT_SPACE)
+    letters = np.append(np.flatnonzero(ALPHANUMERIC[LOWER[data]]), len(data))
+    first, after = np.searchsorted(letters, start), np.searchsorted(letters, end)
+    lettered = first < after
+    return np.where(lettered, letters[first], start), np.where(lettered, letters[after - 1] + 1, end)
+
+
+def word_hashes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' words, one text after another, and the texts' n+1 bounds. Null has none."""
+    data, bounds = text_bytes_of(texts)
+    start, end = _bare_words(data, bounds)
+    return mix(span_hashes(prefix_hashes(data), start, end) + (end - start).astype(np.uint64)), np.searchsorted(start, bounds)
+
+
+def _prefixes(data: np.ndarray, values: np.ndarray = BYTE_VALUES) -> np.ndarray:
+    """`prefix_hashes` for bytes or word hashes."""
+    return prefix_hashes(data, values) if data.dtype == np.uint8 else prefix_hashes(np.arange(len(data)), mix(data ^ values[0]))
 
 
 def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[np.ndarray]:
     """Two independent 64-bit hashes per span."""
     length = (end - start).astype(np.uint64)
-    return [mix(span_hashes(prefix_hashes(data, v), start, end) + length).view(np.int64) for v in (BYTE_VALUES, OTHER_VALUES)]
+    return [mix(span_hashes(_prefixes(data, v), start, end) + length).view(np.int64) for v in (BYTE_VALUES, OTHER_VALUES)]
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
@@ -42,7 +68,7 @@ def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarr
     if n < window:
         return none
     at = np.arange(n - short + 1)
-    core = mix(span_hashes(prefix_hashes(data), at, at + short))
+    core = mix(span_hashes(_prefixes(data), at, at + short))
     least, width, wanted = (core & ~PLACE) | at.astype(np.uint64), 1, window - short + 1
     while 2 * width <= wanted:
         least, width = np.minimum(least[:-width], least[width:]), 2 * width
@@ -58,11 +84,11 @@ def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarr
     return text[new], start[new], start[last], place[new], core[place[new]].view(np.int64)
 
 
-def _find_anchors(window: int):
+def _find_anchors(window: int, units: Units):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", HASHED_BYTES):
-                data, bounds = text_bytes_of(piece.column("text"))
+                data, bounds = units(piece.column("text"))
                 text, low, high, place, core = anchors(data, bounds, window)
                 row = piece.column("row").to_numpy()[text]
                 columns = [row, (low - bounds[text]).astype(np.int32), (high - low).astype(np.int32), (place - low).astype(np.int32), core,
@@ -71,22 +97,22 @@ def _find_anchors(window: int):
     return find
 
 
-def _cut_contexts(window: int):
-    """The bytes of all windows of each chosen anchor."""
+def _cut_contexts(window: int, units: Units):
+    """The bytes, or word hashes, of all windows of each chosen anchor."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", HASHED_BYTES):
                 out = []
-                for text, chosen in zip(piece.column("text"), piece.column("chosen").to_pylist(), strict=True):
-                    data = text.as_buffer().to_pybytes()
-                    out += [(c["key_a"], c["key_b"], c["n"], c["place"], data[c["low"]:c["low"] + c["size"] + window]) for c in chosen]
+                data, bounds = units(piece.column("text"))
+                for base, chosen in zip(bounds[:-1].tolist(), piece.column("chosen").to_pylist(), strict=True):
+                    out += [(c["key_a"], c["key_b"], c["n"], c["place"], data[base + c["low"]:base + c["low"] + c["size"] + window].tobytes()) for c in chosen]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))],
                     ["of_a", "of_b", "n", "place", "bytes"])
     return cut
 
 
-def _split(window: int, step: int):
+def _split(window: int, step: int, unit: type):
     """Blocks of `step` windows per context, in steps from the anchor, so that equal windows fall into equal blocks.
 
     A row with `low` and `size` is split only there. `core` hashes the bytes that all windows of the whole block share.
@@ -96,8 +122,8 @@ def _split(window: int, step: int):
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
                 texts = batch.column("bytes")
-                data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
-                length = np.array([len(t.as_buffer()) for t in texts], np.int64)
+                data = np.frombuffer(b"".join(texts.to_pylist()), unit)
+                length = np.array([len(t.as_buffer()) for t in texts], np.int64) // data.itemsize
                 base = np.cumsum(length) - length
                 place = batch.column("place").to_numpy().astype(np.int64)
                 first, last = batch.column("low").to_numpy().astype(np.int64), batch.column("high").to_numpy().astype(np.int64)
@@ -107,7 +133,7 @@ def _split(window: int, step: int):
                 block = from_[row] + np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 begin = block * step + place[row]
                 low, high = np.maximum(begin, first[row]), np.minimum(begin + step - 1, last[row])
-                core = span_hashes(prefix_hashes(data), base[row] + begin + step - 1, base[row] + begin + window)
+                core = span_hashes(_prefixes(data), base[row] + begin + step - 1, base[row] + begin + window)
                 core = mix(core + mix(block.view(np.uint64))).view(np.int64)
                 ids = [batch.column(c).to_numpy()[row] for c in ("of_a", "of_b", "n")]
                 columns = [*ids, low.astype(np.int32), (high - low).astype(np.int32), core, *_keys(data, base[row] + low, base[row] + high + window)]
@@ -121,23 +147,27 @@ def _undecided(groups: DataFrame, name: str) -> DataFrame:
     return groups.join(shared, "core", "left_semi")
 
 
-def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """For `row` (a long) and `text`: per row with repeats, the `spans` (start, end) of bytes in windows that start more than once anywhere."""
-    found = saved(texts.select("row", "text").where(F.octet_length("text") >= window).mapInArrow(_find_anchors(window), ANCHORS), "anchors")
+def repeated_spans(texts: DataFrame, window: int = WINDOW, in_words: bool = False) -> DataFrame:
+    """For `row` (a long) and `text`: per row with repeats, the `spans` (start, end) of bytes in windows that start more than once anywhere.
+
+    With `in_words`, `window` and `spans` count words instead of bytes.
+    """
+    units, unit = (word_hashes_of, np.uint64) if in_words else (text_bytes_of, np.uint8)
+    found = saved(texts.select("row", "text").where(F.octet_length("text") >= window).mapInArrow(_find_anchors(window, units), ANCHORS), "anchors")
     groups = saved(found.groupBy("core", "key_a", "key_b").agg(F.count("*").alias("n"), F.min(F.struct("row", "low", "size", "place")).alias("one")), "anchor-groups")
     whole = groups.where("n > 1").select(F.col("key_a").alias("of_a"), F.col("key_b").alias("of_b"), F.lit(0).alias("low"), F.col("one.size").alias("size"))
 
     chosen = saved(_undecided(groups, "shared-anchors").select("one.row", F.struct("key_a", "key_b", "n", "one.low", "one.size", "one.place").alias("c"))
                    .groupBy("row").agg(F.collect_list("c").alias("chosen")), "chosen-anchors")
     contexts = saved(texts.select("row", "text").join(chosen, "row").dropDuplicates(["row"]).select("text", "chosen").mapInArrow(
-        _cut_contexts(window), "of_a long, of_b long, n long, place int, bytes binary"), "contexts")
-    ranged = contexts.withColumns({"low": F.lit(0), "high": (F.octet_length("bytes") - window).cast("int")})
-    blocks = saved(ranged.mapInArrow(_split(window, BLOCK), BLOCKS), "blocks")
+        _cut_contexts(window, units), "of_a long, of_b long, n long, place int, bytes binary"), "contexts")
+    ranged = contexts.withColumns({"low": F.lit(0), "high": (F.octet_length("bytes") / np.dtype(unit).itemsize - window).cast("int")})
+    blocks = saved(ranged.mapInArrow(_split(window, BLOCK, unit), BLOCKS), "blocks")
     block_groups = saved(blocks.groupBy("core", "key_a", "key_b").agg(F.sum("n").alias("n"), F.min(F.struct("of_a", "of_b", "low", "size")).alias("one")), "block-groups")
     open_blocks = _undecided(block_groups, "shared-blocks").select("n", "one.*")
     # Blocks equal to the one that stands for them are repeated as a whole, so only that one is looked at again.
     single = open_blocks.withColumn("high", F.col("low") + F.col("size")).drop("size").join(contexts.drop("n"), ["of_a", "of_b"])
-    windows = saved(single.mapInArrow(_split(window, 1), BLOCKS), "windows")
+    windows = saved(single.mapInArrow(_split(window, 1, unit), BLOCKS), "windows")
     window_groups = windows.groupBy("key_a", "key_b").agg(F.sum("n").alias("n"))
 
     def repeated(parts: DataFrame, counts: DataFrame) -> DataFrame:
@@ -150,15 +180,22 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW) -> DataFrame:
     return hits.select("row", spans.alias("spans")).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = WINDOW, words: int | None = None) -> DataFrame:
     """Adds to documents with a `doc_id` and `text` the struct `rest`: bytes left (`kept`), `n_bytes`, `n_removed`, `n_spans` and `text`.
 
     Null and empty texts have no bytes. All occurrences are removed, the first one too. Rows repeated with their doc_id are
     occurrences like any other. Cuts may fall inside a character; `kept` is therefore binary, and `text` lacks such broken characters.
+    With `words`, passages of so many words that occur more than once are removed as well, however few bytes they have.
+    Both lengths must be over BLOCK.
     """
     fields = "kept binary, n_bytes long, n_removed long, n_spans long, text string"
     keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id"), F.col("text").cast("string")))
-    spans = saved(repeated_spans(keyed.select(F.col("_row").alias("row"), F.col("text").cast("string").alias("text")), window), "repeated-spans")
+    texts = keyed.select(F.col("_row").alias("row"), F.col("text").cast("string").alias("text"))
+    spans = repeated_spans(texts, window).withColumn("in_words", F.lit(False))
+    if words:
+        spans = spans.unionByName(repeated_spans(texts, words, in_words=True).withColumn("in_words", F.lit(True)))
+    of_kind = [F.flatten(F.collect_list(F.when(F.col("in_words") == kind, F.col("spans")))).alias(name) for name, kind in (("spans", False), ("passages", True))]
+    spans = saved(spans.groupBy("row").agg(F.struct(*of_kind).alias("found")), "repeated-spans")
     names = docs.columns
     text = next(i for i, c in enumerate(names) if c.lower() == "text")
 
@@ -167,11 +204,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             out = []
             for value, found in zip(batch.column(text), batch.column(batch.num_columns - 1), strict=True):
                 data = value.as_buffer().to_pybytes() if value.is_valid else b""
-                flat = found.values
-                if flat is None or not len(flat):
+                if not found.is_valid:
                     out.append((data, len(data), 0, 0))
                     continue
-                start, end = merge_spans(*(flat.field(i).to_numpy().astype(np.int64) for i in (0, 1)))
+                start, end, first, last = (found[name].values.field(i).to_numpy().astype(np.int64) for name in ("spans", "passages") for i in (0, 1))
+                if len(first):
+                    word_start, word_end = _bare_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+                    start, end = np.concatenate([start, word_start[first]]), np.concatenate([end, word_end[last - 1]])
+                start, end = merge_spans(start, end)
                 kept = b"".join(data[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(data)], strict=True))
                 out.append((kept, len(data), int((end - start).sum()), len(start)))
             columns = [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
@@ -179,7 +219,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
                                               ["kept", "n_bytes", "n_removed", "n_spans", "text"])
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], rest], names=[*names, "rest"])
 
-    joined = keyed.join(spans.select(F.col("row").alias("_row"), F.col("spans").alias("_spans")), "_row", "left").select(*names, "_spans")
+    joined = keyed.join(spans.select(F.col("row").alias("_row"), F.col("found").alias("_found")), "_row", "left").select(*names, "_found")
     schema = docs.withColumn("rest", F.lit(None).cast(f"struct<{fields.replace(' ', ':').replace(',:', ',')}>")).schema
     return joined.mapInArrow(remove, schema)
 

@@ -74,16 +74,21 @@ def text_bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """The words of each text with A-Z in lower case: longest runs of `word_bytes`. Null has none."""
-    data, bounds = text_bytes_of(texts)
-    data = LOWER[data]
+def word_spans(data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the longest runs of `word_bytes` in texts that stand one after another; no run crosses their `bounds`."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = word_bytes[data]
     starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
     seams = bounds[1:-1]
     seams = seams[inside[seams] & inside[seams + 1]]
     starts[seams] = ends[seams] = True
-    start, end = np.flatnonzero(starts), np.flatnonzero(ends)
+    return np.flatnonzero(starts), np.flatnonzero(ends)
+
+
+def words_of(texts: pa.Array, word_bytes: np.ndarray) -> Words:
+    """The words of each text with A-Z in lower case: longest runs of `word_bytes`. Null has none."""
+    data, bounds = text_bytes_of(texts)
+    data = LOWER[data]
+    start, end = word_spans(data, bounds, word_bytes)
     hashes = mix(span_hashes(prefix_hashes(data), start, end) + (end - start).astype(np.uint64))
     return Words(hashes, np.searchsorted(start, bounds))

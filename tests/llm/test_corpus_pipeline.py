@@ -14,3 +14,12 @@ def test_stages_keep_columns_and_drop_what_they_find(spark, small_dir):
         assert docs.columns == raw.columns
         sizes.append(docs.count())
     assert sizes == sorted(sizes, reverse=True) and sizes[-1] > sizes[0] / 2 and sizes[2] < sizes[1] and sizes[4] < sizes[3]
+
+
+def test_removes_passages_of_51_short_words(spark, small_dir):
+    words = [f"{a}{b}" for a in "abcdefgh" for b in "stuvwxyz"]
+    passage, shorter = " ".join(words[:51]), " ".join(words[::-1][:50])
+    rows = [(i, f"Opening {i} {passage}. {i} middle {i} {shorter}. {i} end", "en", "a.org", 0) for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, small_dir).collect()}
+    assert got == {i: f"Opening {i} . {i} middle {i} {shorter}. {i} end" for i in range(3)}
