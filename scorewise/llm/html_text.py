@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from scorewise.llm.common import read_table
 
 #: Elements without main text.
-FURNITURE = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "svg", "button", "select", "dialog", "head", "menu"}
+FURNITURE = {"nav", "footer", "aside", "form", "script", "style", "noscript", "template", "iframe", "svg", "button", "select", "dialog", "head", "menu",
+             "title", "noframes"}
+#: Elements that can stand in a head; any other ends a head that is still open.
+IN_HEAD = {"html", "head", "base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "script", "style", "template"}
 #: Words in a class, id or role that mark menus, notices, adverts and comments.
 MARKS = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie", "cookies", "disqus",
          "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "share", "sidebar", "social",
@@ -64,7 +67,13 @@ class PageTree(HTMLParser):
         if node.parent and node.tag in tags:
             self.node = node.parent
 
+    def leave_head(self) -> None:
+        self.flush()
+        self.close_to({"head"}, set())
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.node.tag == "head" and tag not in IN_HEAD or tag == "body" and self._inside("head"):
+            self.leave_head()
         if tag == "br":
             self.pieces.append(" ")
         self.in_link = tag == "a" or self.in_link and tag not in BLOCKS
@@ -93,6 +102,8 @@ class PageTree(HTMLParser):
             self.close_to({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.node.tag == "head" and data.strip():
+            self.leave_head()
         self.pieces.append(data)
         self.linked += len(data) if self.in_link else 0
 

@@ -8,6 +8,13 @@ def test_keeps_article_without_furniture():
     assert main_text(page) == "A & B\nFirst line.\nSecond, with a link."
 
 
+def test_page_without_end_of_head():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p {}</style>"
+    for start in ("<body>", "", "<body><div>", "<noscript><link rel=x></noscript><body>"):
+        assert main_text(f"{head}{start}<p>First, text.</p><p>Second.</p>") == "First, text.\nSecond."
+    assert main_text(f"{head} Bare text") == "Bare text"
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain, text"), (4, "<div>" * 300 + "deep"), (5, "<nav>only</nav>"), (5, "<nav>only</nav>")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
