@@ -2,7 +2,7 @@
 
 Every paragraph passes points for its length and commas to the elements around it, fewer with distance. An element's points are
 discounted by the share of its text that stands in links. The best container is kept with those of its siblings that score
-nearly as well. Page furniture is known by its element or by the words of its class, id and role, and never counts.
+nearly as well, and with the text directly beside it that is not mostly links. Page furniture is known by its element or by the words of its class, id and role, and never counts.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd",
 ENDS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SIBLING_SHARE = 0.2
+#: Text beside the best container is kept when less than this share of it stands in links.
+LINKED_SHARE = 0.25
 
 
 class Node:
@@ -48,16 +50,17 @@ class PageTree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.node = Node("html", None, False)
-        self.blocks: list[tuple[Node, str]] = []
+        self.blocks: list[tuple[Node, str, int]] = []
         self.pieces: list[str] = []
         self.linked, self.in_link = 0, False
 
     def flush(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text and not self.node.hidden:
-            self.blocks.append((self.node, text))
+            linked = min(self.linked, len(text))
+            self.blocks.append((self.node, text, linked))
             self.node.text += len(text)
-            self.node.linked += min(self.linked, len(text))
+            self.node.linked += linked
         self.pieces, self.linked = [], 0
 
     def close_to(self, tags: set[str], until: set[str]) -> None:
@@ -116,21 +119,21 @@ def main_text(html: str | None) -> str:
     page.flush()
     scored: dict[int, Node] = {}
     sizes: dict[int, list[int]] = {}
-    for node, text in page.blocks:
+    for node, text, _ in page.blocks:
         points, distance = 1 + text.count(",") + min(len(text) / 100, 3), 1
         above = node if node.tag in ("div", "section", "article", "main", "body") else node.parent
         while above:
             above.points += points / distance
             scored[id(above)] = above
             above, distance = above.parent, distance + 1
-    for node in {id(n): n for n, _ in page.blocks}.values():
+    for node in {id(n): n for n, _, _ in page.blocks}.values():
         above = node
         while above:
             size = sizes.setdefault(id(above), [0, 0])
             size[0], size[1] = size[0] + node.text, size[1] + node.linked
             above = above.parent
     if not scored:
-        return "\n".join(t for _, t in page.blocks)
+        return "\n".join(t for _, t, _ in page.blocks)
 
     def score(node: Node) -> float:
         text, linked = sizes[id(node)]
@@ -145,7 +148,10 @@ def main_text(html: str | None) -> str:
             node = node.parent
         return node is not None
 
-    return "\n".join(t for n, t in page.blocks if inside(n))
+    def beside(node: Node) -> bool:
+        return best.parent is not None and (node is best.parent or node.parent is best.parent and id(node) not in scored)
+
+    return "\n".join(t for n, t, linked in page.blocks if inside(n) or beside(n) and linked < LINKED_SHARE * len(t))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

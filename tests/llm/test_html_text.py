@@ -15,6 +15,13 @@ def test_page_without_end_of_head():
     assert main_text(f"{head} Bare text") == "Bare text"
 
 
+def test_keeps_text_beside_the_best_container():
+    inner = [f"Paragraph {i}, with some words, and more of them." for i in range(10)]
+    page = f"""<body><div><h2>Heading</h2><p>A long lead, which opens the text.</p>Loose words<div>{"".join(f"<p>{p}</p>" for p in inner)}</div>
+    <p><a href=x>More</a> <a href=y>links</a></p><p>A long end, which closes it.</p></div><div>Elsewhere</div></body>"""
+    assert main_text(page).split("\n") == ["Heading", "A long lead, which opens the text.", "Loose words", *inner, "A long end, which closes it."]
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain, text"), (4, "<div>" * 300 + "deep"), (5, "<nav>only</nav>"), (5, "<nav>only</nav>")]
     got = extract_main_text(spark.createDataFrame(rows, "page_id long, html string")).collect()
