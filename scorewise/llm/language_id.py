@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,10 @@ from scorewise.llm.tokens import slices
 from scorewise.llm.words import HASHED_BYTES, LOWER, text_bytes_of
 
 BUCKETS = 1 << 14
-#: A language is known when at least this share of the declared documents names it, so there are at most 1,000.
-LEAST_SHARE = 0.001
+#: A language is known when so many documents declare it; in small collections, this share of the declared documents is enough.
+LEAST_DOCUMENTS, LEAST_SHARE = 20, 0.001
+#: Distinct trigrams of languages that a task counts before it passes them on, and scores that it holds at a time; both bound its memory.
+COUNTED, SCORES = 1 << 21, 1 << 21
 #: How often a declared language is right.
 DECLARED_RIGHT = 0.9
 #: Trigrams overlap, so each counts as a third of independent evidence.
@@ -51,64 +54,101 @@ def declared_language(declared: Column, text: Column) -> Column:
     return F.lower(F.nullif(F.coalesce(F.nullif(markup, F.lit("")), F.regexp_extract(F.coalesce(declared, F.lit("")), "^[A-Za-z]{2,3}", 0)), F.lit("")))
 
 
-def learn_trigrams(docs: DataFrame, languages: list[str]) -> np.ndarray:
-    """Log-likelihood of each trigram bucket per language, from all documents with `declared` and `text`."""
+class Trigrams(NamedTuple):
+    """What the trigrams say for each language. Only counted ones are stored: entries `bounds[i]` to `bounds[i + 1]` are those of language i."""
+    bounds: np.ndarray
+    bucket: np.ndarray
+    #: By how much a counted trigram's log-likelihood is above that of an uncounted one.
+    above: np.ndarray
+    #: Per language the log-likelihood of an uncounted trigram.
+    least: np.ndarray
+
+    def rows(self) -> Iterator[np.ndarray]:
+        """Per language the log-likelihood of every bucket."""
+        for i, least in enumerate(self.least):
+            row, own = np.full(BUCKETS, least), slice(self.bounds[i], self.bounds[i + 1])
+            row[self.bucket[own]] += self.above[own]
+            yield row
+
+
+def learn_trigrams(docs: DataFrame, languages: list[str]) -> Trigrams:
+    """Counts the trigrams of each language in all documents with `declared` and `text`."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(languages), BUCKETS), np.int64)
         number = {x: i for i, x in enumerate(languages)}
+        keys, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+        def found() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys // BUCKETS), pa.array(keys % BUCKETS), pa.array(counts)], ["language", "bucket", "n"])
+
         for batch in batches:
             for piece in slices(batch, "text", HASHED_BYTES):
                 bucket, text = trigrams(piece.column("text"))
                 language = np.array([number[x] for x in piece.column("declared").to_pylist()], np.int64)
-                total += np.bincount(language[text] * BUCKETS + bucket, minlength=total.size).reshape(total.shape)
-        language, bucket = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(language), pa.array(bucket), pa.array(total[language, bucket])], ["language", "bucket", "n"])
-
-    counts = np.ones((len(languages), BUCKETS))
-    known = docs.where(F.col("declared").isin(languages)).select("declared", "text")
-    for r in known.mapInArrow(count, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toLocalIterator():
-        counts[r.language, r.bucket] += r.n
-    return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
-
-
-def likelihoods(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                new, n = np.unique(language[text] * BUCKETS + bucket, return_counts=True)
+                keys, place = np.unique(np.concatenate([keys, new]), return_inverse=True)
+                counts = np.bincount(place, np.concatenate([counts, n]), len(keys)).astype(np.int64)
+                if len(keys) > COUNTED:
+                    yield found()
+                    keys, counts = keys[:0], counts[:0]
+        yield found()
+
+    known = docs.join(F.broadcast(docs.sparkSession.createDataFrame([(x,) for x in languages], "declared string")), "declared").select("declared", "text")
+    counted = known.mapInArrow(count, "language long, bucket long, n long").groupBy("language", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    language, bucket, n = (counted.column(c).to_numpy() for c in ("language", "bucket", "n"))
+    order = np.argsort(language, kind="stable")
+    least = -np.log(BUCKETS + np.bincount(language, n, len(languages)))
+    return Trigrams(np.searchsorted(language[order], np.arange(len(languages) + 1)), bucket[order].astype(np.int16), np.log1p(n[order]).astype(np.float32), least)
+
+
+def likelihoods(texts: pa.Array, model: Trigrams) -> tuple[np.ndarray, np.ndarray]:
     """One log-likelihood per text and language, and which texts have no letters."""
     bucket, text = trigrams(texts)
-    found = np.column_stack([np.bincount(text, row[bucket], len(texts)) for row in model]) * TRIGRAM_WEIGHT
-    return found, np.bincount(text, minlength=len(texts)) == 0
+    found = np.empty((len(texts), len(model.least)))
+    for i, row in enumerate(model.rows()):
+        found[:, i] = np.bincount(text, row[bucket], len(texts))
+    return found * TRIGRAM_WEIGHT, np.bincount(text, minlength=len(texts)) == 0
+
 
+def scored_slices(batch: pa.RecordBatch, n_languages: int) -> Iterator[pa.RecordBatch]:
+    """Slices with a bounded number of bytes, and of scores for all languages."""
+    rows = max(1, SCORES // n_languages)
+    for at in range(0, batch.num_rows, rows):
+        yield from slices(batch.slice(at, rows), "_text", HASHED_BYTES)
 
-def likeliest(rows: DataFrame, model: np.ndarray) -> DataFrame:
+
+def likeliest(rows: DataFrame, model: Trigrams) -> DataFrame:
     """Per document its `host`, `suffix` and the number of the language that its text alone speaks for, null without letters."""
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    shared = rows.sparkSession.sparkContext.broadcast(tuple(model))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = Trigrams(*shared.value)
         for batch in batches:
-            for piece in slices(batch, "_text", HASHED_BYTES):
-                likely, blank = likelihoods(piece.column("_text"), shared.value)
+            for piece in scored_slices(batch, len(model.least)):
+                likely, blank = likelihoods(piece.column("_text"), model)
                 best = pa.array(likely.argmax(axis=1).astype(np.int32), mask=blank)
                 yield pa.RecordBatch.from_arrays([piece.column("host"), piece.column("suffix"), best], ["host", "suffix", "best"])
 
     return rows.select("_text", "host", "suffix").mapInArrow(choose, "host string, suffix string, best int")
 
 
-def host_priors(likely: DataFrame, n_languages: int) -> DataFrame:
-    """Per `host` the smoothed share of each language as `prior`, from documents with `host`, `suffix` and the `best` language's number."""
-    counts = saved(likely.where("best IS NOT NULL").groupBy("host", "suffix", "best").agg(F.count("*").alias("n")), "host-counts")
+def host_counts(likely: DataFrame) -> tuple[DataFrame, dict[int, int]]:
+    """Per `host` the documents of each language, as `own`, and those of its address suffix, as `near`; and those of the whole collection.
 
-    def spread(rows: DataFrame, *keys: str) -> DataFrame:
-        return rows.groupBy(*keys).agg(*(F.sum(F.when(F.col("best") == i, F.col("n")).otherwise(0)).alias(f"n{i}") for i in range(n_languages))) \
-            .select(*keys, F.array(*(F.col(f"n{i}").cast("double") for i in range(n_languages))).alias("counts"))
+    Documents have `host`, `suffix` and the `best` language's number.
+    """
+    counts = saved(likely.where("best IS NOT NULL").groupBy("host", "suffix", "best").agg(F.count("*").alias("n")), "host-counts")
+    listed = F.collect_list(F.struct("best", "n"))
+    suffixes = counts.groupBy("suffix", "best").agg(F.sum("n").alias("n")).groupBy("suffix").agg(listed.alias("near"))
+    hosts = counts.groupBy("host", "suffix").agg(listed.alias("own")).join(suffixes, "suffix").select("host", "own", "near")
+    return hosts, {r.best: r.n for r in counts.groupBy("best").agg(F.sum("n").alias("n")).collect()}
 
-    def smoothed(own: str, above: str) -> Column:
-        total = F.aggregate(own, F.lit(0.0), lambda s, x: s + x)
-        return F.zip_with(own, above, lambda x, p: (x + SMOOTHING * p) / (total + SMOOTHING))
 
-    totals = {r.best: r.n for r in counts.groupBy("best").agg(F.sum("n").alias("n")).collect()}
-    shares = {best: n / sum(totals.values()) for best, n in totals.items()}
-    whole = F.array(*(F.lit((shares.get(i, 0) + 1e-3) / (1 + 1e-3 * n_languages)) for i in range(n_languages)))
-    suffixes = spread(counts, "suffix").withColumn("whole", whole).select("suffix", smoothed("counts", "whole").alias("above"))
-    return spread(counts, "host", "suffix").join(suffixes, "suffix").select("host", smoothed("counts", "above").alias("prior"))
+def smoothed(counts: pa.Array, above: np.ndarray) -> np.ndarray:
+    """Shares of each language from lists of counts, one list per row, smoothed towards the shares `above`."""
+    size, flat = counts.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), counts.flatten()
+    own = np.zeros((len(counts), above.shape[-1]))
+    own[np.repeat(np.arange(len(counts)), size), flat.field("best").to_numpy(zero_copy_only=False)] = flat.field("n").to_numpy(zero_copy_only=False)
+    return (own + SMOOTHING * above) / (own.sum(axis=1, keepdims=True) + SMOOTHING)
 
 
 def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lang", host: str = "source") -> DataFrame:
@@ -125,24 +165,29 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
     rows = rows.withColumn("suffix", F.regexp_extract("host", r"\.([^.]+)$", 1))
     named = rows.where("declared IS NOT NULL").groupBy("declared").agg(F.count("*").alias("n"))
     total = named.agg(F.sum("n")).first()[0] or 0
-    languages = sorted(r.declared for r in named.where(F.col("n") >= LEAST_SHARE * total).collect())
+    languages = sorted(r.declared for r in named.where(F.col("n") >= min(LEAST_DOCUMENTS, LEAST_SHARE * total)).collect())
     if not languages:
         return docs.withColumn("identified", F.struct(F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted")))
     model = learn_trigrams(rows.select("declared", F.col("_text").alias("text")), languages)
-    priors = saved(host_priors(likeliest(rows, model), len(languages)), "host-priors")
-    shared = docs.sparkSession.sparkContext.broadcast((model, languages))
+    hosts, totals = host_counts(likeliest(rows, model))
+    hosts = saved(hosts, "host-counts-listed")
+    shares = np.array([totals.get(i, 0) for i in range(len(languages))]) / max(1, sum(totals.values()))
+    whole = (shares + 1e-3) / (1 + 1e-3 * len(languages))
+    shared = docs.sparkSession.sparkContext.broadcast((tuple(model), languages, whole))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, languages = shared.value
-        witness = np.log(np.full((len(languages) + 1, len(languages)), (1 - DECLARED_RIGHT) / max(1, len(languages) - 1)))
-        np.fill_diagonal(witness, math.log(DECLARED_RIGHT))
-        witness[-1] = 0
+        model, languages, whole = shared.value
+        model = Trigrams(*model)
+        # How much more a declared language speaks for itself than for any other.
+        witness = math.log(DECLARED_RIGHT) - math.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))
         number = {x: i for i, x in enumerate(languages)}
         for batch in batches:
-            for piece in slices(batch, "_text", HASHED_BYTES):
+            for piece in scored_slices(batch, len(languages)):
                 likely, blank = likelihoods(piece.column("_text"), model)
-                prior = np.array([p or [1.0] * len(languages) for p in piece.column("prior").to_pylist()])
-                total = likely + np.log(prior) + witness[[number.get(x, -1) for x in piece.column("declared").to_pylist()]]
+                total = likely + np.log(smoothed(piece.column("own"), smoothed(piece.column("near"), whole)))
+                declared = np.array([number.get(x, -1) for x in piece.column("declared").to_pylist()], np.int64)
+                named = np.flatnonzero(declared >= 0)
+                total[named, declared[named]] += witness
                 best = total.argmax(axis=1)
                 probability = np.where(blank, 0, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1))
                 found = pa.StructArray.from_arrays(
@@ -150,8 +195,8 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
                      pa.array(probability), pa.array(probability >= LEAST_PROBABILITY)], ["language", "probability", "accepted"])
                 yield pa.RecordBatch.from_arrays([piece.column("_doc"), found], names=["_doc", "identified"])
 
-    joined = rows.select("_doc", "_text", "declared", "host").join(priors, "host", "left").select("_doc", "_text", "declared", "prior")
-    schema = rows.select("_doc", F.expr("named_struct('language', '', 'probability', 0D, 'accepted', true)").alias("identified")).schema
+    joined = rows.select("_doc", "_text", "declared", "host").join(hosts, "host", "left").select("_doc", "_text", "declared", "own", "near")
+    schema = rows.select("_doc", F.lit(None).cast("struct<language:string,probability:double,accepted:boolean>").alias("identified")).schema
     return joined.mapInArrow(identify, schema).select(*(F.col("_doc").getField(c).alias(c) for c in names), "identified")
 
 

@@ -11,6 +11,14 @@ def test_finds_languages_despite_wrong_declarations(spark, small_dir):
     assert sum(r.identified.accepted for r in got) >= 0.99 * len(got)
 
 
+def test_knows_rare_languages_of_large_collections(spark):
+    rare = "(id % 1500 = 7)"
+    docs = spark.range(45_000).selectExpr("id AS doc_id", f"IF({rare}, 'kaixo mundua egun on denoi', 'hello world good day to all') AS text",
+                                          f"IF({rare}, 'eu', 'en') AS lang", "concat(id % 9, '.org') AS source")
+    got = identify_languages(docs).groupBy("lang", "identified.language", "identified.accepted").count().collect()
+    assert sorted(map(tuple, got)) == [("en", "en", True, 44_970), ("eu", "eu", True, 30)]
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, source string, identified string"
     rows = [(1, None, "en", "a", "x"), (2, "", None, None, None), (None, "12 34", "en", "a.fr", ""), (4, "the word", "en", None, ""), (4, "the word", "en", None, "")]
