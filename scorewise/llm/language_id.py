@@ -37,13 +37,18 @@ LETTERS = np.where(IS_LETTER, np.arange(256), 0x20).astype(np.uint32)
 
 
 def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket numbers of all trigrams that hold a letter, and the text that each belongs to."""
+    """Bucket numbers of all trigrams that hold a letter, and the text that each belongs to.
+
+    A space is put before and after each text, so that every text with a letter has a trigram.
+    """
     data, bounds = text_bytes_of(texts)
-    if len(data) < 3:
+    if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    letter = LETTERS[LOWER[data]]
+    number, size = np.arange(len(texts)), np.diff(bounds)
+    letter = np.full(len(data) + 2 * len(texts), 0x20, np.uint32)
+    letter[np.arange(len(data)) + 2 * np.repeat(number, size) + 1] = LETTERS[LOWER[data]]
     code = letter[:-2] << 16 | letter[1:-1] << 8 | letter[2:]
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    text = np.repeat(number, size + 2)
     good = (code != 0x202020) & (text[:-2] == text[2:])
     return ((code[good] * np.uint32(0x9E3779B1)) >> np.uint32(18)).astype(np.int64), text[:-2][good]
 

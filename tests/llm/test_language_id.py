@@ -19,6 +19,12 @@ def test_knows_rare_languages_of_large_collections(spark):
     assert sorted(map(tuple, got)) == [("en", "en", True, 44_970), ("eu", "eu", True, 30)]
 
 
+def test_short_texts_have_a_language(spark):
+    rows = [(1, "the word", "en", "a"), (2, "A.", "en", "a"), (3, "b", "en", "a"), (4, "1.", "en", "a")]
+    got = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id: r.identified.language for r in got} == {1: "en", 2: "en", 3: "en", 4: None}
+
+
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, source string, identified string"
     rows = [(1, None, "en", "a", "x"), (2, "", None, None, None), (None, "12 34", "en", "a.fr", ""), (4, "the word", "en", None, ""), (4, "the word", "en", None, "")]
