@@ -12,7 +12,7 @@ import io
 import os
 import re
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,16 +23,16 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm.common import fresh_folder, read_table
+from scorewise.llm.common import fresh_folder, read_table, saved
 from scorewise.llm.tokens import slices, tokenizer_file
 from scorewise.llm.words import text_bytes_of
 
-#: Words in the lexicon, and the bytes of the longest that it takes in.
-LEXICON_WORDS, LEXICON_BYTES = 1 << 16, 64
+#: A word gets into the lexicon if it is at least one in so many words of the collection, and has no more than so many bytes.
+LEXICON_SHARE, LEXICON_BYTES = 1 << 18, 64
 #: Symbols are bytes and the end of a word; a transition's key is its state and symbol.
 WORD_END, SYMBOL_BITS = 256, 9
-#: Bytes of text split into words at a time.
-SPLIT_BYTES = 4 << 20
+#: Bytes of text encoded and documents decoded at a time.
+SPLIT_BYTES, DECODED_ROWS = 2 << 20, 512
 LETTER, NUMBER, SPACE = 1, 2, 3
 
 
@@ -238,24 +238,27 @@ def _tokenizer(path: str, lexicon: str | None) -> ByteTokenizer:
     return ByteTokenizer(path, np.load(SparkFiles.get(lexicon), mmap_mode="r") if lexicon else None)
 
 
-def frequent_words(docs: DataFrame, path: str, most: int = LEXICON_WORDS) -> list[str]:
-    """The `most` most frequent words of all texts that have at most LEXICON_BYTES bytes, counted over the whole table."""
+def frequent_words(docs: DataFrame, path: str, share: int = LEXICON_SHARE) -> list[str]:
+    """The words of at most LEXICON_BYTES bytes that make up at least one in `share` of all words, so there are `share` at most."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", SPLIT_BYTES):
                 words, n = _tokenizer(path, None).words(piece.column("text"))[0].value_counts().flatten()
                 short = pc.less_equal(pc.binary_length(words), LEXICON_BYTES)
                 yield pa.RecordBatch.from_arrays([words.filter(short), n.filter(short)], ["word", "n"])
+                yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.string()), pa.array([pc.sum(n).as_py() or 0], pa.int64())], ["word", "n"])
 
     counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(most).collect()]
+    counted = saved(counted.where("n > 1 OR word IS NULL"), "word-counts")
+    total = counted.where("word IS NULL").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    return [r.word for r in counted.where(F.col("word").isNotNull() & (F.col("n") * share >= total)).select("word").collect()]
 
 
 def publish_lexicon(spark: SparkSession, words: list[str], path: str) -> str:
     """Compiles the words and gives every executor the file; returns its name."""
     words = sorted(words, key=str.encode)
-    tokenizer = ByteTokenizer(path)
-    array = compile_lexicon([w.encode() for w in words], [e.ids for e in tokenizer.merger.encode_batch_fast(words, add_special_tokens=False)])
+    ids = [e.ids for e in _tokenizer(path, None).merger.encode_batch_fast(words, add_special_tokens=False)]
+    array = compile_lexicon([w.encode() for w in words], ids)
     folder, name, content = fresh_folder(spark, "lexicon"), f"lexicon-{uuid.uuid4().hex}.npy", io.BytesIO()
     np.save(content, array)
     store, root = fs.FileSystem.from_uri(folder)
@@ -266,40 +269,38 @@ def publish_lexicon(spark: SparkSession, words: list[str], path: str) -> str:
     return name
 
 
-def _per_slice(batch: pa.Array, most: int, function: Callable[[pa.Array], pa.Array], empty: pa.DataType) -> pa.Array:
-    pieces = [function(p.column(0)) for p in slices(pa.RecordBatch.from_arrays([batch], ["text"]), "text", most)]
-    return pa.concat_arrays(pieces) if pieces else pa.array([], empty)
+def encode_texts(docs: DataFrame, path: str, share: int = LEXICON_SHARE) -> DataFrame:
+    """The token ids (`ids`) of each document (`doc_id`, `text`), over a lexicon of the words that are frequent in all of them.
 
-
-def text_encoder(docs: DataFrame, path: str, most: int = LEXICON_WORDS):
-    """A column function from texts to their token ids, over a lexicon of the words most frequent in `docs` (`text`).
-
-    It encodes any text; null and empty texts have no ids. Repeated rows are encoded alike, and other columns are not touched.
+    Null and empty texts have no ids. Repeated rows are encoded alike; other columns are not read.
     """
-    lexicon = publish_lexicon(docs.sparkSession, frequent_words(docs, path, most), path)
+    lexicon = publish_lexicon(docs.sparkSession, frequent_words(docs, path, share), path)
 
-    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in texts:
-            yield _per_slice(batch, SPLIT_BYTES, _tokenizer(path, lexicon).encode, pa.list_(pa.int32()))
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text", SPLIT_BYTES):
+                yield pa.RecordBatch.from_arrays([piece.column("doc_id"), _tokenizer(path, lexicon).encode(piece.column("text"))], ["doc_id", "ids"])
 
-    encode.__annotations__ = {"texts": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode, "array<int>")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>")
 
 
-def text_decoder(path: str):
-    """A column function from token ids to texts; no ids give an empty text."""
-    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in ids:
-            yield _tokenizer(path, None).decode(batch)
+def decode_texts(encoded: DataFrame, path: str) -> DataFrame:
+    """Adds to rows with `doc_id` and `ids` the `text` that the ids stand for; no ids give an empty text."""
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, DECODED_ROWS):
+                piece = batch.slice(at, DECODED_ROWS)
+                yield pa.RecordBatch.from_arrays([*piece.columns, _tokenizer(path, None).decode(piece.column("ids"))], ["doc_id", "ids", "text"])
 
-    decode.__annotations__ = {"ids": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(decode, "string")
+    rows = encoded.select("doc_id", "ids")
+    return rows.mapInArrow(decode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Token ids of all documents and the texts that they decode to, as counts and digests."""
-    docs, path = read_table(spark, folder, "documents").select("doc_id", "text"), tokenizer_file("byte_bpe_50k.json")
-    encoded = docs.select("doc_id", text_encoder(docs, path)("text").alias("ids"))
-    decoded = encoded.select("doc_id", "ids", text_decoder(path)("ids").alias("decoded"))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-                          F.sha2("decoded", 256).alias("decoded_sha256"))
+    """Encodes all documents to a table of token ids and decodes it again; returns counts and digests of both."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    encoded = saved(encode_texts(read_table(spark, folder, "documents"), path), "byte-tokens")
+    return decode_texts(encoded, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))

@@ -31,8 +31,8 @@ SORTED = 1 << 20
 #: Places in a map of words. Words that share a place may be kept or split needlessly, never lost.
 MAP_PLACES = 1 << 23
 MAP_PART = 1 << 15
-#: Bytes of text taken apart at a time.
-TEXT_BYTES = 4 << 20
+#: Bytes of text taken apart at a time, and words whose suffixes are put together; more of them share their leading words in one row.
+TEXT_BYTES, TOGETHER = 4 << 20, 2 << 20
 NO_LANGUAGE = "und"
 BREAK = np.isin(np.arange(256), [*map(ord, ".,;:!?"), *range(0x0A, 0x0E)])
 WORD = ~BREAK & ~np.isin(np.arange(256), [0x20, 0x09])
@@ -52,9 +52,9 @@ class TextWords:
         self.hashes = mix(mix(span_hashes(prefix_hashes(self.data), self.start, self.end) + (self.end - self.start).astype(np.uint64)) + seed[self.text])
 
     def joined(self) -> np.ndarray:
-        """Whether each word but the last stands in one piece of text with the next."""
+        """Whether each word stands in one piece of text with the next."""
         breaks = np.concatenate([[0], np.cumsum(BREAK[self.data])])
-        return (breaks[self.start[1:]] == breaks[self.end[:-1]]) & (self.text[1:] == self.text[:-1])
+        return np.append((breaks[self.start[1:]] == breaks[self.end[:-1]]) & (self.text[1:] == self.text[:-1]), False)[:len(self.start)]
 
 
 def _texts(docs: DataFrame) -> DataFrame:
@@ -112,25 +112,31 @@ def routed_suffixes(docs: DataFrame, frequent: np.ndarray, hot: np.ndarray, most
     shared = docs.sparkSession.sparkContext.broadcast((frequent, hot))
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             for piece in slices(batch, "text", TEXT_BYTES):
                 words = TextWords(piece.column("text"), piece.column("lang"))
-                if len(words.hashes) > 1:
-                    yield _routed(words, *shared.value, most)
+                waiting.append((words.hashes, words.joined()))
+                size += len(words.hashes)
+                if size >= TOGETHER:
+                    yield _routed(*map(np.concatenate, zip(*waiting, strict=True)), *shared.value, most)
+                    waiting, size = [], 0
+        if size:
+            yield _routed(*map(np.concatenate, zip(*waiting, strict=True)), *shared.value, most)
 
     return _texts(docs).mapInArrow(route, "route long, head array<long>, tails array<long>, times array<int>")
 
 
-def _routed(words: TextWords, frequent: np.ndarray, hot: np.ndarray, most: int) -> pa.RecordBatch:
-    known = on_map(frequent, words.hashes)
-    length = run_lengths(np.append(words.joined() & known[1:] & known[:-1], False), most)
-    depth = np.minimum(run_lengths(on_map(hot, words.hashes), most), length)
+def _routed(words: np.ndarray, joined: np.ndarray, frequent: np.ndarray, hot: np.ndarray, most: int) -> pa.RecordBatch:
+    known = on_map(frequent, words)
+    length = run_lengths(joined & known & np.append(known[1:], False), most)
+    depth = np.minimum(run_lengths(on_map(hot, words), most), length)
     at = np.flatnonzero(length > 1)
     length, depth = length[at], depth[at]
     short = [(at[depth > size], size) for size in range(2, most)]
     at = np.concatenate([at, *(a for a, _ in short)])
     length, depth = (np.concatenate([x, *(np.full(len(a), size) for a, size in short)]) for x in (length, depth))
-    padded = np.append(words.hashes, np.zeros(2 * most, np.uint64))
+    padded = np.append(words, np.zeros(2 * most, np.uint64))
     key = depth.astype(np.uint64)
     for i in range(most):
         key = np.where(i < depth, mix(key + padded[at + i]), key)

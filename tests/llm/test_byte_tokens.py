@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from scorewise.llm.byte_tokens import ByteTokenizer, Lexicon, compile_lexicon, encoded_documents, text_decoder, text_encoder
+from scorewise.llm.byte_tokens import ByteTokenizer, Lexicon, compile_lexicon, decode_texts, encode_texts, encoded_documents
 from scorewise.llm.tokens import tokenizer_file
 
 ODD = ["", None, " ", "  ", "\n", " \n x", "a  b", "it's they'll 'stop we''re 'S x'", "'d'd 's", "a\t\tb \t", "İstanbul", "x" * 5000, "1²३ab_c-d",
@@ -47,20 +47,20 @@ def test_same_ids_and_texts_as_the_library(path):
     assert coder.decode(pa.array(broken, pa.list_(pa.int32()))).to_pylist() == library.decode_batch(broken, skip_special_tokens=False)
 
 
-@pytest.mark.parametrize("most", [0, 5, 1000])
-def test_lexicon_size_changes_no_id(spark, path, most):
+@pytest.mark.parametrize("share", [1, 20, 100000])
+def test_lexicon_size_changes_no_id(spark, path, share):
     library = Tokenizer.from_file(path)
-    rows = [(i if i % 7 else None, t, "x") for i, t in enumerate(ODD + random_texts(40) + ODD)]
-    docs = spark.createDataFrame(rows, "ids long, text string, decoded string").repartition(3)
-    out = docs.select("text", text_encoder(docs, path, most)("text").alias("tokens"))
-    for r in out.select("text", "tokens", text_decoder(path)("tokens").alias("back")).collect():
-        assert r.tokens == library.encode(r.text or "", add_special_tokens=False).ids
-        assert r.back == (r.text or "")
+    texts = dict(enumerate(ODD + random_texts(40) + ODD))
+    docs = spark.createDataFrame([(*r, "x") for r in texts.items()], "doc_id long, text string, ids string").repartition(3)
+    out = decode_texts(encode_texts(docs, path, share), path).collect()
+    assert sorted(r.doc_id for r in out) == sorted(texts)
+    for r in out:
+        assert r.ids == library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids
+        assert r.text == (texts[r.doc_id] or "")
 
 
 def test_empty_table(spark, path):
-    docs = spark.createDataFrame([], "text string")
-    assert docs.select(text_encoder(docs, path)("text")).collect() == []
+    assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), path).collect() == []
 
 
 def test_query(spark, small_dir, path):
