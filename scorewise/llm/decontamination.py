@@ -155,15 +155,17 @@ def item_blocks(items: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[li
         yield block
 
 
-def find_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Adds to documents with a `text` the struct `found`: what they share with the items (`item_id`, `text`).
+def find_benchmark(docs: DataFrame, items: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES, into: str = "found") -> DataFrame:
+    """Adds to documents with a `text` the struct `found`, or `into`: what they share with the items (`item_id`, `text`).
 
     A window is `window` consecutive words of an item, or a whole shorter item. `found` holds `n_words`, the merged `spans`
     of words in occurring windows (start, end, start, ...), the distinct ids of their `items`, null ids as "", and the longest
-    match in words, which may be longer than a window. Null and empty texts have no words; without items nothing is found.
+    match in words, which may be longer than a window. Null and empty texts have no words; without items nothing is found. Repeated
+    rows are searched alike. A column that already has its name is replaced.
     """
+    docs = docs.drop(into)
     schema = docs.schema
-    out = docs.withColumn("found", F.expr("named_struct('n_words', 0L, 'spans', array(0L), 'items', array(''), 'longest', 0L)"))
+    out = docs.withColumn(into, F.expr("named_struct('n_words', 0L, 'spans', array(0L), 'items', array(''), 'longest', 0L)"))
     spark = docs.sparkSession
     column = next(i for i, f in enumerate(schema.fields) if f.name.lower() == "text")
 

@@ -20,6 +20,7 @@ from scorewise.llm.common import read_table, saved
 from scorewise.llm.tokens import slices
 from scorewise.llm.words import HASHED_BYTES, LOWER, text_bytes_of
 
+IDENTIFIED = pa.struct([("language", pa.string()), ("probability", pa.float64()), ("accepted", pa.bool_())])
 BUCKETS = 1 << 14
 #: A language is known when so many documents declare it; in small collections, this share of the declared documents is enough.
 LEAST_DOCUMENTS, LEAST_SHARE = 20, 0.001
@@ -55,7 +56,8 @@ def trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def declared_language(declared: Column, text: Column) -> Column:
     """The primary tag of the language that the markup names, else of the declared one; null if none."""
-    markup = F.regexp_extract(F.coalesce(text, F.lit("")), r"(?i)<html[^>]{0,500}?\slang\s*=\s*[\"']?([a-z]{2,3})", 1)
+    attributes = F.regexp_extract(F.coalesce(text, F.lit("")), r"(?i)<html(\s[^>]*)", 1)
+    markup = F.regexp_extract(attributes, r"(?i)\slang\s*=\s*[\"']?([a-z]{2,3})", 1)
     return F.lower(F.nullif(F.coalesce(F.nullif(markup, F.lit("")), F.regexp_extract(F.coalesce(declared, F.lit("")), "^[A-Za-z]{2,3}", 0)), F.lit("")))
 
 
@@ -156,13 +158,15 @@ def smoothed(counts: pa.Array, above: np.ndarray) -> np.ndarray:
     return (own + SMOOTHING * above) / (own.sum(axis=1, keepdims=True) + SMOOTHING)
 
 
-def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lang", host: str = "source") -> DataFrame:
-    """Adds the struct `identified` to documents: `language`, its `probability`, and whether the document is `accepted`.
+def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lang", host: str = "source", into: str = "identified") -> DataFrame:
+    """Adds the struct `identified`, or `into`, to documents: `language`, its `probability`, and whether the document is `accepted`.
 
     Null, empty and letterless texts have no language and are not accepted; neither are texts whose best language stays under
-    an even chance. A null host is a host of its own. Without any declared language nothing can be learned, and all
-    languages are null.
+    an even chance. A language that too few documents declare cannot be learned; such documents keep it, as declarations are mostly right.
+    A null host is a host of its own. Without any declared language nothing can be learned, and all languages are null. Repeated rows
+    have the same language. A column that already has its name is replaced.
     """
+    docs = docs.drop(into)
     names = docs.columns
     body = F.col(text).cast("string")
     rows = docs.select(F.struct(*docs.columns).alias("_doc"), body.alias("_text"), declared_language(F.col(declared).cast("string"), body).alias("declared"),
@@ -172,7 +176,7 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
     total = named.agg(F.sum("n")).first()[0] or 0
     languages = sorted(r.declared for r in named.where(F.col("n") >= min(LEAST_DOCUMENTS, LEAST_SHARE * total)).collect())
     if not languages:
-        return docs.withColumn("identified", F.struct(F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted")))
+        return docs.withColumn(into, F.struct(F.lit(None).cast("string").alias("language"), F.lit(0.0).alias("probability"), F.lit(False).alias("accepted")))
     model = learn_trigrams(rows.select("declared", F.col("_text").alias("text")), languages)
     hosts, totals = host_counts(likeliest(rows, model))
     hosts = saved(hosts, "host-counts-listed")
@@ -180,29 +184,35 @@ def identify_languages(docs: DataFrame, text: str = "text", declared: str = "lan
     whole = (shares + 1e-3) / (1 + 1e-3 * len(languages))
     shared = docs.sparkSession.sparkContext.broadcast((tuple(model), languages, whole))
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def identify(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         model, languages, whole = shared.value
         model = Trigrams(*model)
         # How much more a declared language speaks for itself than for any other.
         witness = math.log(DECLARED_RIGHT) - math.log((1 - DECLARED_RIGHT) / max(1, len(languages) - 1))
         number = {x: i for i, x in enumerate(languages)}
-        for batch in batches:
-            for piece in scored_slices(batch, len(languages)):
+        for columns in batches:
+            found = []
+            for piece in scored_slices(pa.RecordBatch.from_arrays(list(columns), ["_text", "declared", "own", "near"]), len(languages)):
                 likely, blank = likelihoods(piece.column("_text"), model)
                 total = likely + np.log(smoothed(piece.column("own"), smoothed(piece.column("near"), whole)))
-                declared = np.array([number.get(x, -1) for x in piece.column("declared").to_pylist()], np.int64)
+                names = piece.column("declared").to_pylist()
+                declared = np.array([number.get(x, -1) for x in names], np.int64)
                 named = np.flatnonzero(declared >= 0)
                 total[named, declared[named]] += witness
                 best = total.argmax(axis=1)
                 probability = np.where(blank, 0, 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1))
-                found = pa.StructArray.from_arrays(
-                    [pa.array([None if b else languages[i] for b, i in zip(blank.tolist(), best.tolist(), strict=True)], pa.string()),
-                     pa.array(probability), pa.array(probability >= LEAST_PROBABILITY)], ["language", "probability", "accepted"])
-                yield pa.RecordBatch.from_arrays([piece.column("_doc"), found], names=["_doc", "identified"])
-
-    joined = rows.select("_doc", "_text", "declared", "host").join(hosts, "host", "left").select("_doc", "_text", "declared", "own", "near")
-    schema = rows.select("_doc", F.lit(None).cast("struct<language:string,probability:double,accepted:boolean>").alias("identified")).schema
-    return joined.mapInArrow(identify, schema).select(*(F.col("_doc").getField(c).alias(c) for c in names), "identified")
+                language = [None if b else languages[i] for b, i in zip(blank.tolist(), best.tolist(), strict=True)]
+                for i in np.flatnonzero(~blank & (declared < 0)).tolist():
+                    if names[i]:
+                        language[i], probability[i] = names[i], DECLARED_RIGHT
+                found.append(pa.StructArray.from_arrays([pa.array(language, pa.string()), pa.array(probability), pa.array(probability >= LEAST_PROBABILITY)],
+                                                        ["language", "probability", "accepted"]))
+            yield pa.concat_arrays(found) if found else pa.array([], IDENTIFIED)
+
+    identify.__annotations__ = {"batches": Iterator[tuple[pa.Array, ...]], "return": Iterator[pa.Array]}
+    identified = F.arrow_udf(identify, "struct<language:string,probability:double,accepted:boolean>")("_text", "declared", "own", "near")
+    joined = rows.select("_doc", "_text", "declared", "host").join(hosts, "host", "left").select("_doc", identified.alias("identified"))
+    return joined.select(*(F.col("_doc").getField(c).alias(c) for c in names), F.col("identified").alias(into))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

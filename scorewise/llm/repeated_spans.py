@@ -148,7 +148,7 @@ def _undecided(groups: DataFrame, name: str) -> DataFrame:
 
 
 def repeated_spans(texts: DataFrame, window: int = WINDOW, in_words: bool = False) -> DataFrame:
-    """For `row` (a long) and `text`: per row with repeats, the `spans` (start, end) of bytes in windows that start more than once anywhere.
+    """For `row` (a long) and `text`: per row with repeats, the `spans` (start, end) of bytes in windows that start more than once anywhere; spans may repeat and overlap.
 
     With `in_words`, `window` and `spans` count words instead of bytes.
     """
@@ -177,17 +177,18 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, in_words: bool = Fals
     parts = saved(parts.groupBy("of_a", "of_b").agg(F.collect_set(F.struct("low", "size")).alias("parts")), "repeated-parts")
     hits = found.select("row", F.col("low").alias("base"), F.col("key_a").alias("of_a"), F.col("key_b").alias("of_b")).join(parts, ["of_a", "of_b"])
     spans = F.transform("parts", lambda p: F.struct((F.col("base") + p["low"]).alias("start"), (F.col("base") + p["low"] + p["size"] + window).alias("end")))
-    return hits.select("row", spans.alias("spans")).groupBy("row").agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
+    return hits.select("row", spans.alias("spans")).groupBy("row").agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, words: int | None = None) -> DataFrame:
-    """Adds to documents with a `doc_id` and `text` the struct `rest`: bytes left (`kept`), `n_bytes`, `n_removed`, `n_spans` and `text`.
+def remove_repeats(docs: DataFrame, window: int = WINDOW, words: int | None = None, into: str = "rest") -> DataFrame:
+    """Adds to documents with a `doc_id` and `text` the struct `rest`, or `into`: bytes left (`kept`), `n_bytes`, `n_removed`, `n_spans` and `text`.
 
     Null and empty texts have no bytes. All occurrences are removed, the first one too. Rows repeated with their doc_id are
     occurrences like any other. Cuts may fall inside a character; `kept` is therefore binary, and `text` lacks such broken characters.
     With `words`, passages of so many words that occur more than once are removed as well, however few bytes they have.
-    Both lengths must be over BLOCK.
+    Both lengths must be over BLOCK. A column that already has its name is replaced.
     """
+    docs = docs.drop(into)
     fields = "kept binary, n_bytes long, n_removed long, n_spans long, text string"
     keyed = docs.withColumn("_row", F.xxhash64(F.col("doc_id"), F.col("text").cast("string")))
     texts = keyed.select(F.col("_row").alias("row"), F.col("text").cast("string").alias("text"))
@@ -217,10 +218,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, words: int | None = No
             columns = [pa.array([o[i] for o in out], t) for i, t in enumerate((pa.binary(), pa.int64(), pa.int64(), pa.int64()))]
             rest = pa.StructArray.from_arrays([*columns, pa.array([o[0].decode("utf-8", "ignore") for o in out], pa.string())],
                                               ["kept", "n_bytes", "n_removed", "n_spans", "text"])
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], rest], names=[*names, "rest"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], rest], names=[*names, into])
 
     joined = keyed.join(spans.select(F.col("row").alias("_row"), F.col("found").alias("_found")), "_row", "left").select(*names, "_found")
-    schema = docs.withColumn("rest", F.lit(None).cast(f"struct<{fields.replace(' ', ':').replace(',:', ',')}>")).schema
+    schema = docs.withColumn(into, F.lit(None).cast(f"struct<{fields.replace(' ', ':').replace(',:', ',')}>")).schema
     return joined.mapInArrow(remove, schema)
 
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words a worker remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 600_000
 #: Rows of texts encoded at a time hold about so many bytes; a single longer text is taken whole.
 SLICE_BYTES = 16 << 20
 PROBE = "Don't STOP: it's 42 über-cafés, they'll say (Naïve)... e.g. x2y\tend!\n\nÉté?! «it''s», <|endoftext|>"

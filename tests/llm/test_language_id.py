@@ -28,6 +28,20 @@ def test_short_texts_have_a_language(spark):
 def test_odd_rows(spark):
     schema = "doc_id long, text string, lang string, source string, identified string"
     rows = [(1, None, "en", "a", "x"), (2, "", None, None, None), (None, "12 34", "en", "a.fr", ""), (4, "the word", "en", None, ""), (4, "the word", "en", None, "")]
-    got = identify_languages(spark.createDataFrame(rows, schema).drop("identified")).collect()
+    got = identify_languages(spark.createDataFrame(rows, schema)).collect()
     assert len(got) == 5 and sum(r.identified.accepted for r in got) == 2
-    assert identify_languages(spark.createDataFrame([], schema).drop("identified")).count() == 0
+    assert identify_languages(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_keeps_declarations_of_languages_too_rare_to_learn(spark):
+    docs = spark.range(30_000).selectExpr("id AS doc_id", "IF(id % 2500 = 7, 'kaixo mundua', 'hello world') AS text",
+                                          "IF(id % 2500 = 7, 'eu', 'en') AS lang", "'a.org' AS source")
+    got = identify_languages(docs, into="found").groupBy("lang", "found.language", "found.accepted").count().collect()
+    assert sorted(map(tuple, got)) == [("en", "en", True, 29_988), ("eu", "eu", True, 12)]
+
+
+def test_reads_the_language_of_long_markup_tags(spark):
+    tag = f"<html data-x='{'y' * 3000}' lang='fr'>"
+    rows = [(i, tag + "bonjour" if i % 2 else "hello", None if i % 2 else "en", "a") for i in range(60)]
+    got = identify_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert all(r.identified.language == ("fr" if r.doc_id % 2 else "en") for r in got)
