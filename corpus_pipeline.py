@@ -19,8 +19,8 @@ PASSAGE_WORDS = 51
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a known language, with `lang` as identified; texts without letters go."""
-    found = identify_languages(docs).where("identified.accepted")
-    return found.withColumn("lang", F.col("identified.language")).select(*docs.columns)
+    found = identify_languages(docs, into="_identified").where("_identified.accepted")
+    return found.withColumn("lang", F.col("_identified.language")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,14 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that they share; those that hold nothing else go."""
-    left = remove_repeats(docs, words=PASSAGE_WORDS).where("rest.n_removed = 0 OR length(trim(rest.text)) > 0")
-    text = F.when(F.col("rest.n_removed") > 0, F.col("rest.text")).otherwise(F.col("text"))
+    left = remove_repeats(docs, words=PASSAGE_WORDS, into="_rest").where("_rest.n_removed = 0 OR length(trim(_rest.text)) > 0")
+    text = F.when(F.col("_rest.n_removed") > 0, F.col("_rest.text")).otherwise(F.col("text"))
     return left.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return find_benchmark(docs, read_table(spark, sf_dir, "benchmark")).where("size(found.spans) = 0").select(*docs.columns)
+    return find_benchmark(docs, read_table(spark, sf_dir, "benchmark"), into="_found").where("size(_found.spans) = 0").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
