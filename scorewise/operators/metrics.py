@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
-from .ordered import running_totals
+from ..session import written
+from .ordered import DEFAULT_BUCKETS, ordered_parts, running_totals
 
 EXACT = "decimal(38,0)"
 
@@ -64,6 +65,32 @@ def roc_curve(scored: DataFrame, groups: Sequence[str] = ("model",), prob: str =
     return points.unionByName(origin)
 
 
+def thinned_roc_curve(scored: DataFrame, groups: Sequence[str] = ("model",), prob: str = "prob", label: str = C.LABEL,
+                      parts: int = DEFAULT_BUCKETS) -> DataFrame:
+    """The points of ``roc_curve`` where the curve changes direction, with its first and last point; the curve and its area stay the same.
+
+    A point is on the straight line between its neighbours when the rows at its own score and those at the next lower score have the same
+    ratio of bad to good, compared as integers. A model is never ordered by one task: its scores are cut into parts, and one small row per
+    part carries the counts, and the first score, over to the part before."""
+    groups = list(groups)
+    points = written(ordered_parts(score_counts(scored, groups, prob, label), groups, "prob", parts), "roc-points")
+    by_part = Window.partitionBy(*groups).orderBy(F.desc("part"))
+    earlier, whole = by_part.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*groups)
+    totals = (points.groupBy(*groups, "part").agg(F.sum("bad").alias("b"), F.sum("good").alias("g"), F.max_by(F.struct("bad", "good"), "prob").alias("first"))
+              .select(*groups, "part", F.lead("first").over(by_part).alias("after"), F.sum("b").over(whole).alias("B"), F.sum("g").over(whole).alias("G"),
+                      *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in "bg"])
+              .where((F.col("B") > 0) & (F.col("G") > 0)))
+    within = Window.partitionBy(*groups, "part").orderBy(F.desc("prob"))
+    following = F.coalesce(F.lead(F.struct("bad", "good")).over(within), F.col("after"))
+    curve = (points.join(totals, [*groups, "part"]).withColumn("next", following)
+             .withColumn("fpr", (F.sum("good").over(within) + F.col("g_before")) / F.col("G"))
+             .withColumn("tpr", (F.sum("bad").over(within) + F.col("b_before")) / F.col("B")))
+    turns = F.col("bad").cast(EXACT) * F.col("next.good") != F.col("good").cast(EXACT) * F.col("next.bad")
+    kept = curve.where(F.col("next").isNull() | turns).select(*groups, F.col("prob").alias("threshold"), "fpr", "tpr")
+    origin = totals.select(*groups).distinct().select(*groups, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    return kept.unionByName(origin)
+
+
 def roc_auc(scored: DataFrame, groups: Sequence[str] = ("model",), prob: str = "prob", label: str = C.LABEL) -> DataFrame:
     """(groups..., n, n_bad, auc): share of (bad, good) pairs with the bad row scored higher, a tie
     counting one half; null when a label is missing. Summed as exact integers."""

@@ -97,6 +97,15 @@ def running_totals(
             .select(*out_cols, *[(F.sum(c).over(within) + F.col(f"_rt_o_{c}")).alias(f"cum_{c}") for c in sum_cols]))
 
 
+def ordered_parts(df: DataFrame, group_cols: Sequence[str], order_col: str, parts: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Adds ``part``: each group cut at approximate quantiles of ``order_col`` into parts of similar size whose numbers ascend with it.
+
+    The cuts can differ when they are computed again, so write the result down before using it twice."""
+    edges = df.groupBy(*group_cols).agg(
+        F.percentile_approx(F.col(order_col).cast("double"), [i / parts for i in range(1, parts)], EDGE_ACCURACY).alias("_edges"))
+    return df.join(edges, list(group_cols)).withColumn("part", _bucket_expr(order_col, "_edges", parts - 1)).drop("_edges")
+
+
 def value_counts(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
     """(group, value, n) over non-null values; map-side partial aggregation absorbs hot values."""
     return (df.where(F.col(value_col).isNotNull())

@@ -10,18 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import list_dirs, path_exists
+from ..sources.versions import latest_version, next_version
 from .metrics import current_scores
 
 CURRENT_DDL = "id bigint, model string, prob double, label int, scored_at timestamp"
 
 
-def latest_version(spark: SparkSession, table: str) -> str | None:
-    """The newest version whose write was finished."""
-    versions = (f"{table}/{d}" for d in sorted(list_dirs(spark, table), reverse=True) if d.startswith("v="))
-    return next((v for v in versions if path_exists(spark, f"{v}/_SUCCESS")), None)
-
-
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
     path = latest_version(spark, table)
     return spark.read.schema(CURRENT_DDL).parquet(path) if path else None
@@ -33,7 +27,6 @@ def upsert_current_scores(spark: SparkSession, incoming: DataFrame, table: str)
     rows = incoming.select("id", "model", "prob", "label", "scored_at")
     if existing is not None:
         rows = rows.unionByName(existing)
-    n = max((int(d[2:]) for d in list_dirs(spark, table) if d.startswith("v=")), default=0) + 1
-    path = f"{table}/v={n:08d}"
+    path = next_version(spark, table)
     current_scores(rows).write.parquet(path)
     return spark.read.schema(CURRENT_DDL).parquet(path)

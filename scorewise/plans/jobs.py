@@ -18,7 +18,9 @@ from ..operators import sampling as SA
 from ..operators import scorecard as SC
 from ..operators import validation as VA
 from ..operators import woe as W
+from ..operators.calibration import calibrated_probabilities
 from ..session import path_key, work_dir
+from ..sources import csv_tables as CSV
 from ..sources import sheet as SH
 from ..sources import stages as ST
 from ..sources.tables import distinct_accounts, read_accounts, read_coefficients, read_scores, read_table
@@ -106,6 +108,17 @@ def load_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return SH.load_accounts(read_table(spark, base_dir, "account_sheet"))
 
 
+def csv_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the workbook export and the study's eight stage tables as headed CSV for other tools, and read them back; returns the export."""
+    s, folder = _study(spark, base_dir, "select"), work_dir(spark, "csv", path_key(base_dir))
+    labels = s.table("preprocess", "labels")
+    for split in ("train", "test"):
+        stages = {"encoded": s.encoded(split), "standardised": s.scaled(split), "woe": s.woe_features(split), "labels": labels.where(F.col("split") == split)}
+        for name, rows in stages.items():
+            CSV.exchange(rows, f"{folder}/{name}_{split}")
+    return CSV.exchange(read_table(spark, base_dir, "account_sheet"), f"{folder}/account_sheet")
+
+
 def validate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     return VA.violation_rows(VA.with_violations(accounts(spark, base_dir)))
 
@@ -310,6 +323,16 @@ def roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.roc_curve(current(spark, base_dir))
 
 
+def thinned_roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ROC points where the curve changes direction: a chart of them is the chart of all points."""
+    return M.thinned_roc_curve(current(spark, base_dir))
+
+
+def calibrate_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default rates that belong to each model's scores, in the same order of accounts, so that a threshold is a risk."""
+    return calibrated_probabilities(current(spark, base_dir))
+
+
 def roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.roc_auc(current(spark, base_dir))
 

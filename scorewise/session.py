@@ -12,7 +12,7 @@ import json
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -36,6 +36,13 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "scorewise", *parts])
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The rows written to the checkpoint folder and read from there: cuts lineage, and every later use sees the same rows."""
+    path = work_dir(df.sparkSession, "written", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_key(path: str) -> str:
     """A short stable folder name for an input path."""
     return hashlib.sha1(path.rstrip("/").encode("utf-8")).hexdigest()[:16]
