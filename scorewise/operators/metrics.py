@@ -139,6 +139,22 @@ def ks_curve(scored: DataFrame, groups: Sequence[str] = ("model",), prob: str =
                          is_max.alias("is_max"))
 
 
+def gains_table(scored: DataFrame, groups: Sequence[str] = ("model",), bands: int = 10, prob: str = "prob", label: str = C.LABEL) -> DataFrame:
+    """(groups..., decile, n_accounts, n_bad, bad_rate, cum_capture, lift): decile 1 is the riskiest; equal scores share a decile."""
+    groups = list(groups)
+    n = F.col("B") + F.col("G")
+    higher = F.col("cum_bad") - F.col("bad") + F.col("cum_good") - F.col("good")
+    deciles = (cumulative_counts(scored, groups, prob, label)
+               .withColumn("decile", (F.floor(F.try_divide((bands * higher).cast(EXACT), n.cast(EXACT))) + 1).cast("int"))
+               .groupBy(*groups, "decile").agg(F.sum(F.col("bad") + F.col("good")).alias("n_accounts"), F.sum("bad").alias("n_bad"),
+                                               F.first("B").alias("B"), F.first("G").alias("G")))
+    # At most one row per decile and group.
+    captured = F.sum("n_bad").over(Window.partitionBy(*groups).orderBy("decile"))
+    rate = F.col("n_bad") / F.col("n_accounts")
+    return deciles.select(*groups, "decile", "n_accounts", "n_bad", rate.alias("bad_rate"), (captured / F.greatest("B", F.lit(1))).alias("cum_capture"),
+                          F.try_divide(rate, F.col("B") / n).alias("lift"))
+
+
 def confusion_counts(scored: DataFrame, groups: Sequence[str] = ("model",), prob: str = "prob",
                      label: str = C.LABEL, cutoff: float = 0.5) -> DataFrame:
     """(groups..., tp, fn, fp, tn) with bad predicted when prob > cutoff; one aggregate."""

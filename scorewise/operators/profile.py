@@ -69,6 +69,17 @@ def rate_by_status_month(accounts: DataFrame, states: Sequence[int] = C.PROFILE_
             .agg(F.count(F.lit(1)).alias("n"), (F.avg(F.col(label).cast("double")) * 100).alias("bad_rate_pct")))
 
 
+def status_roll_rates(accounts: DataFrame) -> DataFrame:
+    """(from_month, from_status, to_status, n, share): moves between the repayment statuses of neighbouring months, the oldest step first.
+
+    Accounts without one of the two statuses do not count in that step; codes outside the code book are kept."""
+    steps = ", ".join(f"named_struct('from_month', {m}, 'from_status', status_{m}, 'to_status', status_{m - 1})" for m in reversed(C.MONTHS[1:]))
+    moves = (accounts.select(F.expr(f"inline(array({steps}))")).where("from_status IS NOT NULL AND to_status IS NOT NULL")
+             .groupBy("from_month", "from_status", "to_status").agg(F.count(F.lit(1)).alias("n")))
+    # One row per pair of statuses is left, a few hundred in all.
+    return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_month", "from_status")))
+
+
 def rate_by_band(banded: DataFrame, label: str = C.LABEL) -> DataFrame:
     """(band, lo, hi, n, bad_rate_pct) per band holding at least one account."""
     return (banded.where(F.col("band").isNotNull())

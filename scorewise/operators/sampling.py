@@ -133,6 +133,18 @@ def stratified_split(accounts: DataFrame, *, test_share: float = C.TEST_SHARE, s
     return accounts.withColumn("split", F.when(is_test, F.lit("test")).otherwise(F.lit("train")))
 
 
+def stratified_folds(accounts: DataFrame, folds: int, *, seed: int = C.SEED, key: str = C.KEY, label: str = C.LABEL) -> DataFrame:
+    """Add ``fold`` (1 to ``folds``) to distinct accounts; per label the fold sizes differ by at most one.
+
+    Accounts are numbered in the order of their hashes, bucket by bucket, and dealt out in turn."""
+    hashed = _hash_cols(accounts, key, seed)
+    earlier = Window.partitionBy(label).orderBy("_hs_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = hashed.groupBy(label, "_hs_b").agg(F.count(F.lit(1)).alias("_hs_n")).select(
+        label, "_hs_b", F.coalesce(F.sum("_hs_n").over(earlier), F.lit(0)).alias("_hs_o"))
+    place = F.row_number().over(Window.partitionBy(label, "_hs_b").orderBy("_hs_h", key)) - 1
+    return hashed.join(offsets, [label, "_hs_b"]).withColumn("fold", ((F.col("_hs_o") + place) % folds + 1).cast("int")).select(*accounts.columns, "fold")
+
+
 def sample_n(df: DataFrame, n: int, *, seed: int = C.SEED, key: str = C.KEY) -> DataFrame:
     """Exactly min(n, rows) rows of distinct keys, uniformly without replacement."""
     counts = stratum_counts(df, None, key, seed)

@@ -124,6 +124,46 @@ def approval(score: Column, cutoff: float = C.APPROVAL_CUTOFF) -> Column:
     return score >= F.lit(cutoff)
 
 
+def decline_reasons(accounts: DataFrame, coefficients: DataFrame, woe: WoeModel, cutoff: float = C.APPROVAL_CUTOFF, most: int = 3) -> DataFrame:
+    """(id, model, rank, feature, points): for each declined account the ``most`` terms that cost it the most points, worst first, ties by name.
+
+    Points are the term's scorecard weight times the account's WOE. Terms are ranked inside the row, so nothing is shuffled."""
+    models = load_models(coefficients)
+    if not models:
+        return accounts.select("id", *[F.lit(None).cast(t).alias(n) for n, t in (("model", "string"), ("rank", "int"), ("feature", "string"), ("points", "double"))]).limit(0)
+    structs = []
+    for name, model in sorted(models.items()):
+        points = ", ".join(f"named_struct('points', {dlit(-score_factor() * coef)} * ({woe.woe_sql(term[:-len(WOE_SUFFIX)])}), 'feature', {slit(term)})"
+                           for term, coef in model["terms"] if term.endswith(WOE_SUFFIX))
+        structs.append(f"named_struct('model', {slit(name)}, 'z', {log_odds_sql(model, woe)}, 'terms', array({points}))")
+    declined = accounts.select("id", F.expr(f"inline(array({', '.join(structs)}))")).where(~approval(credit_score_expr(F.col("z")), cutoff))
+    worst = declined.select("id", "model", F.posexplode(F.expr(f"slice(array_sort(filter(terms, t -> t.points < 0)), 1, {int(most)})")).alias("at", "term"))
+    return worst.select("id", "model", (F.col("at") + 1).alias("rank"), "term.feature", "term.points")
+
+
+def score_band_report(scores: DataFrame, width: int = 50, cutoff: float = C.APPROVAL_CUTOFF) -> DataFrame:
+    """(model, band_low, n_accounts, bad_rate, approval_share) per non-empty score band; the last band also holds the highest score."""
+    last = int(C.SCORE_MAX) - width
+    low = F.least(F.floor((F.col("score") - C.SCORE_MIN) / width) * width + int(C.SCORE_MIN), F.lit(last)).cast("int")
+    return scores.groupBy("model", low.alias("band_low")).agg(
+        F.count(F.lit(1)).alias("n_accounts"), F.avg((F.col(C.LABEL) == 1).cast("int")).alias("bad_rate"),
+        F.avg(approval(F.col("score"), cutoff).cast("int")).alias("approval_share"))
+
+
+def approval_fairness(scores: DataFrame, cutoff: float = C.APPROVAL_CUTOFF) -> DataFrame:
+    """(model, feature, level, n, mean_score, approval_share, approval_ratio, good_declined_share) for scored accounts with recoded categories.
+
+    The ratio compares a level's approval share with the highest among the levels of its feature; null levels are left out."""
+    levels = ", ".join(f"named_struct('feature', {slit(c)}, 'level', `{c}`)" for c in C.CATEGORY_CODEBOOKS)
+    approved, good = approval(F.col("score"), cutoff), F.col(C.LABEL) == 0
+    shares = (scores.select("model", "score", C.LABEL, F.expr(f"inline(array({levels}))")).where("level IS NOT NULL").groupBy("model", "feature", "level")
+              .agg(F.count(F.lit(1)).alias("n"), F.avg("score").alias("mean_score"), F.avg(approved.cast("int")).alias("approval_share"),
+                   F.avg(F.when(good, (~approved).cast("int"))).alias("good_declined_share")))
+    highest = F.max("approval_share").over(Window.partitionBy("model", "feature"))
+    return shares.withColumn("approval_ratio", F.try_divide("approval_share", highest)).select(
+        "model", "feature", "level", "n", "mean_score", "approval_share", "approval_ratio", "good_declined_share")
+
+
 def watch_flag(utilization: Column, repay: Column, util_above: float = C.WATCH_UTILIZATION,
                repay_below: float = C.WATCH_REPAY) -> Column:
     """Heavy use of the line with little repayment; false when either is null."""

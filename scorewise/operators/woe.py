@@ -10,7 +10,7 @@ projection with no join and no shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -75,12 +75,32 @@ def bin_count(accounts: DataFrame, candidates: Sequence[str] = C.CANDIDATES, n_b
             .withColumn("q", F.least(F.lit(n_bins), F.greatest(F.lit(2), F.col("n_distinct"))).cast("int")))
 
 
+def quantile_edges(values: DataFrame, bins: Callable[[int], int]) -> tuple[dict[str, list[float]], dict[str, int]]:
+    """Exact edges of equal-frequency bins per ``feature`` of long rows with a ``value``, repeated edges dropped, and its distinct values.
+
+    ``bins`` gives the number of bins to request for a number of distinct values."""
+    counts = values.where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n")).persist()
+    try:
+        sizes = {r["feature"]: (int(r["d"]), int(r["m"])) for r in
+                 counts.groupBy("feature").agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("m")).collect()}
+        qs = {f: bins(d) for f, (d, _) in sizes.items()}
+        ranks = {(f,): sorted({r for i in range(q + 1) for r in quantile_ranks(sizes[f][1], i, q)}) for f, q in qs.items()}
+        order = order_statistics(counts, ["feature"], "value", ranks, max_group_rows=max((d for d, _ in sizes.values()), default=0))
+    finally:
+        counts.unpersist()
+    edges = {f: sorted({interpolated_quantile(order[(f,)], sizes[f][1], i, q) for i in range(q + 1)}) for f, q in qs.items()}
+    return edges, {f: d for f, (d, _) in sizes.items()}
+
+
 def fit_edges(accounts: DataFrame, candidates: Sequence[str] = C.CANDIDATES, n_bins: int = C.N_BINS,
               approx: bool = False) -> BinEdges:
     """Equal-frequency edges per candidate: interpolated quantiles at i/q (exact by default),
     repeated edges dropped. With ``approx`` the interior edges are approximate quantiles with
     rank error at most m / APPROX_ACCURACY; the outer edges stay the exact minimum and maximum."""
     positions = dict((f, p) for p, f in candidate_columns(accounts, candidates))
+    if not approx:
+        edges, distinct = quantile_edges(long_candidates(accounts, candidates), lambda d: n_quantile_bins(d, n_bins))
+        return BinEdges(edges=edges, positions=positions, n_distinct=distinct)
     long_df = long_candidates(accounts, candidates)
     counts = (long_df.where(F.col("value").isNotNull()).groupBy("feature", "value")
               .agg(F.count(F.lit(1)).alias("n"))).persist()
@@ -89,18 +109,7 @@ def fit_edges(accounts: DataFrame, candidates: Sequence[str] = C.CANDIDATES, n_b
                  counts.groupBy("feature").agg(F.count(F.lit(1)).alias("d"), F.sum("n").alias("m"),
                                                F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
         qs = {f: n_quantile_bins(d, n_bins) for f, (d, m, lo, hi) in stats.items()}
-        edges: dict[str, list[float]] = {}
-        if approx:
-            edges = _approx_edges(long_df, stats, qs)
-        else:
-            ranks = {(f,): sorted({r for i in range(q + 1) for r in quantile_ranks(stats[f][1], i, q)})
-                     for f, q in qs.items()}
-            order = order_statistics(counts, ["feature"], "value", ranks,
-                                     max_group_rows=max((s[0] for s in stats.values()), default=0))
-            for f, q in qs.items():
-                m = stats[f][1]
-                raw = [interpolated_quantile(order[(f,)], m, i, q) for i in range(q + 1)]
-                edges[f] = sorted(set(raw))
+        edges = _approx_edges(long_df, stats, qs)
     finally:
         counts.unpersist()
     return BinEdges(edges=edges, positions=positions, n_distinct={f: s[0] for f, s in stats.items()})

@@ -4,6 +4,7 @@ their results back from the run folder."""
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,16 +17,20 @@ from ..operators import models as ML
 from ..operators import profile as PR
 from ..operators import sampling as SA
 from ..operators import scorecard as SC
+from ..operators import stability as PS
 from ..operators import validation as VA
 from ..operators import woe as W
 from ..operators.calibration import calibrated_probabilities
-from ..session import path_key, work_dir
+from ..session import path_key, work_dir, written
 from ..sources import csv_tables as CSV
 from ..sources import sheet as SH
 from ..sources import stages as ST
 from ..sources.tables import distinct_accounts, read_accounts, read_coefficients, read_scores, read_table
+from .batch import admit_batch
 from .study import GBDT, Study, StudyConfig
 
+log = logging.getLogger(__name__)
+
 ACCOUNT_NAMES = [n for n, _ in C.ACCOUNT_COLUMNS]
 
 
@@ -105,7 +110,27 @@ def watchlist(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -- sources ------------------------------------------------------------------------------------
 def load_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return SH.load_accounts(read_table(spark, base_dir, "account_sheet"))
+    sheet = read_table(spark, base_dir, "account_sheet")
+    log.info("account_sheet: %s", SH.load_report(sheet).first().asDict())
+    return SH.load_accounts(sheet)
+
+
+def score_new_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decisions for the accounts of a new workbook export: checked, scored with the saved scorecards, approved or declined."""
+    batch = admit_batch(read_table(spark, base_dir, "account_sheet"), work_dir(spark, "batches", path_key(base_dir)))
+    return _decisions(FT.derive_features(batch), read_coefficients(spark, base_dir), fitted_woe(spark, base_dir)[3])
+
+
+def backtest_scorecards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the saved scorecards rank accounts and predict default rates on a new labelled batch, beside the existing accounts."""
+    feats, _, _, woe = fitted_woe(spark, base_dir)
+    batch = admit_batch(read_table(spark, base_dir, "account_sheet"), work_dir(spark, "batches", path_key(base_dir))).where("label IS NOT NULL")
+    both = feats.withColumn("part", F.lit("existing")).unionByName(FT.derive_features(batch).withColumn("part", F.lit("batch")))
+    scored = SC.score_with_coefficients(both, read_coefficients(spark, base_dir), woe, keep=("id", "label", "part"))
+    groups = ["model", "part"]
+    rates = scored.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("bad_rate"), F.avg("prob").alias("mean_prob"))
+    return (rates.join(M.roc_auc(scored, groups, "z").select(*groups, "auc"), groups)
+            .join(M.ks_statistic(scored, groups, "z").select(*groups, "ks"), groups))
 
 
 def csv_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,6 +192,26 @@ def bad_rate_by_status_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.rate_by_status_month(accounts(spark, base_dir))
 
 
+def status_roll_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How accounts move between repayment statuses from one month to the next."""
+    return PR.status_roll_rates(accounts(spark, base_dir))
+
+
+def population_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drift between train and test accounts, in each model's scores and in each feature that the scorecards use."""
+    parts = written(SA.stratified_split(features(spark, base_dir)), "split-accounts")
+    train = parts.where("split = 'train'")
+    bins = W.fit_edges(train, C.WOE_MODEL_FEATURES)
+    woe = PS.binned_counts(parts, "woe", {f: f"{f}_WOE" for f in C.WOE_MODEL_FEATURES}, bins)
+    scores = written(current(spark, base_dir).select("id", "model", "prob").join(parts.select("id", "split"), "id"), "split-scores")
+    edges, _ = W.quantile_edges(scores.where("split = 'train'").select(F.col("model").alias("feature"), F.col("prob").alias("value")), lambda _: 10)
+    counts = woe
+    for model in [r.model for r in scores.select("model").distinct().collect()]:
+        own = W.BinEdges({"prob": edges.get(model, [])}, {"prob": 0})
+        counts = counts.unionByName(PS.binned_counts(scores.where(F.col("model") == model), "score", {"prob": model}, own))
+    return PS.stability_index(counts)
+
+
 def bad_rate_by_delay_band(spark: SparkSession, base_dir: str) -> DataFrame:
     return PR.rate_by_band(FT.delay_bands(features(spark, base_dir)))
 
@@ -289,13 +334,34 @@ def approval_decision(spark: SparkSession, base_dir: str) -> DataFrame:
     return _scores_with(spark, base_dir, ()).select("id", "model", "score", SC.approval(F.col("score")).alias("approved"))
 
 
-def account_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Credit score, approval and watch flag per account and saved logistic model."""
-    scored = _scores_with(spark, base_dir, ("utilization", "repay_ratio"))
+def _decisions(feats: DataFrame, coefficients: DataFrame, woe: W.WoeModel) -> DataFrame:
+    scored = SC.credit_scores(feats, coefficients, woe, keep=("id", "utilization", "repay_ratio"))
     return scored.select("id", "model", "score", SC.approval(F.col("score")).alias("approved"),
                          SC.watch_flag(F.col("utilization"), F.col("repay_ratio")).alias("watch"))
 
 
+def account_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Credit score, approval and watch flag per account and saved logistic model."""
+    feats, _, _, woe = fitted_woe(spark, base_dir)
+    return _decisions(feats, read_coefficients(spark, base_dir), woe)
+
+
+def decline_reasons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What to tell a declined applicant: the three features that cost the most points, per saved scorecard."""
+    feats, _, _, woe = fitted_woe(spark, base_dir)
+    return SC.decline_reasons(feats, read_coefficients(spark, base_dir), woe)
+
+
+def score_band_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts, bad rate and approval share per band of 50 credit-score points."""
+    return SC.score_band_report(_scores_with(spark, base_dir, ("label",)))
+
+
+def approval_fairness(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approval shares, and declined good accounts, compared between groups of sex, education and marriage."""
+    return SC.approval_fairness(FT.recode_categories(_scores_with(spark, base_dir, ("label", *C.CATEGORY_CODEBOOKS))))
+
+
 def score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     scores = _scores_with(spark, base_dir, ()).select("model", "score")
     return fitting(scores, lambda s: spark.createDataFrame(SC.score_summary(s).collect(), SC.SCORE_SUMMARY_DDL))
@@ -328,6 +394,11 @@ def thinned_roc_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.thinned_roc_curve(current(spark, base_dir))
 
 
+def gains_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bad rate, capture and lift per score decile, riskiest first."""
+    return M.gains_table(current(spark, base_dir))
+
+
 def calibrate_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default rates that belong to each model's scores, in the same order of accounts, so that a threshold is a risk."""
     return calibrated_probabilities(current(spark, base_dir))
@@ -443,7 +514,16 @@ def explain_and_set_policy(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     from .roundtrip import model_roundtrip as roundtrip
 
-    return roundtrip(_study(spark, base_dir, "train"), accounts(spark, base_dir))
+    return roundtrip(_study(spark, base_dir, "train"))
+
+
+def cross_validate_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both models on five folds of the train accounts: a choice between them that leaves the test accounts unseen."""
+    from .cross_validation import fold_metrics, fold_scores
+
+    s = _study(spark, base_dir, "preprocess")
+    folds = written(SA.stratified_folds(s.encoded("train"), 5), "folds")
+    return fold_metrics(fold_scores(folds, 5, f"{s.run_dir}/cross-validation", s.config))
 
 
 def credit_risk_end_to_end(spark: SparkSession, base_dir: str) -> DataFrame:

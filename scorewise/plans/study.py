@@ -42,6 +42,8 @@ log = logging.getLogger(__name__)
 STAGES = ("validate", "preprocess", "select", "train", "explain", "decide")
 LOGISTIC = "logistic_regression"
 GBDT = "gbdt"
+#: Raised when stages write other tables than before, so that a run does not take up state it cannot read.
+LAYOUT = 2
 SCORE_DDL = "id bigint, model string, label int, prob double, pred int"
 
 
@@ -82,7 +84,7 @@ class Study:
         from ..sources.tables import read_accounts
 
         config = config or StudyConfig()
-        key = input_fingerprint(spark, [table_path(base_dir, "card_accounts")], config.as_dict())
+        key = input_fingerprint(spark, [table_path(base_dir, "card_accounts")], config.as_dict() | {"layout": LAYOUT})
         return Study(spark, read_accounts(spark, base_dir), work_dir(spark, "study", key), config)
 
     # -- bookkeeping ----------------------------------------------------------------------------
@@ -228,11 +230,10 @@ class Study:
             terms.coalesce(1).write.mode("overwrite").parquet(self.path("train", "logistic_terms"))
             gbt = ML.fit_gbt(self.scaled("train"), C.MODEL_FEATURES, params=self.config.gbt_params)
             ML.save_model(gbt, self.path("train", f"models/{GBDT}"))
-            lr_scores = ML.predict(lr, self.woe_features("test"), woe_cols).select(
-                "id", F.lit(LOGISTIC).alias("model"), "label", "prob", "pred")
-            gbt_scores = ML.predict(gbt, self.scaled("test"), C.MODEL_FEATURES).select(
-                "id", F.lit(GBDT).alias("model"), "label", "prob", "pred")
-            lr_scores.unionByName(gbt_scores).write.mode("overwrite").parquet(self.path("train", "test_scores"))
+            kept = ("id", "label", "split")
+            scored = [ML.predict(model, rows, cols, kept).select("id", F.lit(name).alias("model"), "label", "prob", "pred", "split")
+                      for name, model, rows, cols in ((LOGISTIC, lr, self.woe_features(), woe_cols), (GBDT, gbt, self.scaled(), C.MODEL_FEATURES))]
+            scored[0].unionByName(scored[1]).write.partitionBy("split").parquet(self.path("train", "scores"))
             scores = self.test_scores()
             metrics = M.metrics_table(scores)
             ST.write_manifest(metrics, self.path("train", "metrics_manifest"))
@@ -243,8 +244,12 @@ class Study:
 
         self._stage("train", build)
 
+    def scores(self) -> DataFrame:
+        """Every account's probabilities, from the models as they were fitted and before they were saved."""
+        return self.table("train", "scores", f"{SCORE_DDL}, split string")
+
     def test_scores(self) -> DataFrame:
-        return self.table("train", "test_scores", SCORE_DDL)
+        return self.scores().where("split = 'test'").drop("split")
 
     def metrics(self) -> DataFrame:
         return ST.read_manifest(self.spark, self.path("train", "metrics_manifest"), ST.METRICS_MANIFEST_DDL)

@@ -76,7 +76,8 @@ def test_models_clear_quality_floors(study):
 
 
 def test_roundtrip_is_exact(spark, study):
-    rows = model_roundtrip(study, study.clean_accounts())
+    rows = model_roundtrip(study)
+    assert rows.count() == 2 * study.encoded().count()
     assert rows.where(F.col("prob_saved") != F.col("prob_reloaded")).count() == 0
     assert rows.select("model").distinct().count() == 2
 
