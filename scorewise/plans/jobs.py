@@ -18,7 +18,6 @@ from ..operators import profile as PR
 from ..operators import sampling as SA
 from ..operators import scorecard as SC
 from ..operators import stability as PS
-from ..operators import validation as VA
 from ..operators import woe as W
 from ..operators.calibration import calibrated_probabilities
 from ..session import path_key, work_dir, written
@@ -26,6 +25,7 @@ from ..sources import csv_tables as CSV
 from ..sources import sheet as SH
 from ..sources import stages as ST
 from ..sources.tables import distinct_accounts, read_accounts, read_coefficients, read_scores, read_table
+from ..sources.versions import finish_version, next_version
 from .batch import admit_batch
 from .study import GBDT, Study, StudyConfig
 
@@ -39,6 +39,11 @@ def run_folder() -> str:
     return uuid.uuid4().hex[:12]
 
 
+def published(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where the jobs over the tables of a folder publish a manifest or model; readers take its latest finished version."""
+    return work_dir(spark, "published", path_key(base_dir), name)
+
+
 # -- shared inputs ------------------------------------------------------------------------------
 def accounts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct accounts of card_accounts (a repeated id is an exact copy)."""
@@ -145,7 +150,10 @@ def csv_exchange(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return VA.violation_rows(VA.with_violations(accounts(spark, base_dir)))
+    """Every value outside the code book. The clean and the quarantined accounts are written apart, and counted with the repeated rows."""
+    s = _study(spark, base_dir, "validate", validate=True)
+    log.info("card_accounts: %s", s.report("validate"))
+    return s.violations()
 
 
 # -- splits and samples -------------------------------------------------------------------------
@@ -291,9 +299,8 @@ def select_by_iv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def selection_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     _, edges, woe, _ = fitted_woe(spark, base_dir)
-    path = work_dir(spark, "manifests", path_key(base_dir), run_folder(), "selection_manifest")
-    ST.write_manifest(ST.selection_manifest(W.information_value(woe), edges.positions), path)
-    return ST.read_manifest(spark, path, ST.SELECTION_MANIFEST_DDL)
+    manifest = ST.selection_manifest(W.information_value(woe), edges.positions)
+    return ST.publish_manifest(manifest, published(spark, base_dir, "selection_manifest"), ST.SELECTION_MANIFEST_DDL)
 
 
 def woe_transform(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -445,9 +452,8 @@ def recommended_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metrics_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = work_dir(spark, "manifests", path_key(base_dir), run_folder(), "metrics_manifest")
-    ST.write_manifest(M.metrics_table(current(spark, base_dir)), path)
-    return ST.read_manifest(spark, path, ST.METRICS_MANIFEST_DDL)
+    manifest = ST.keyed_metrics(M.metrics_table(current(spark, base_dir)))
+    return ST.metrics_rows(ST.publish_manifest(manifest, published(spark, base_dir, "metrics_manifest"), ST.METRICS_MANIFEST_DDL))
 
 
 # -- the study pipeline -------------------------------------------------------------------------
@@ -492,7 +498,9 @@ def fit_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     woe_cols = [f"{f}_WOE" for f in C.WOE_MODEL_FEATURES]
     rows = W.woe_transform(feats, model, C.WOE_MODEL_FEATURES)
     lr = ML.fit_logistic(rows, woe_cols)
-    ML.save_model(lr, work_dir(spark, "models", path_key(base_dir), run_folder(), "fit_logistic"))
+    version = next_version(spark, published(spark, base_dir, "logistic_model"))
+    ML.save_model(lr, f"{version}/model")
+    finish_version(spark, version)
     return ML.logistic_terms(lr, woe_cols, spark)
 
 

@@ -420,7 +420,54 @@ SELECT model, DATE '1970-01-01' + CAST(epoch_us(scored_at) // 86400000000 AS INT
        count(*) FILTER (WHERE label = 1) AS n_bad, avg(prob) AS mean_prob
 FROM rows_ GROUP BY 1, 2"""
 
+CSV_EXCHANGE = "SELECT * FROM account_sheet"
+
+THINNED_ROC_CURVE = f"""WITH {_CURRENT}, {_ROC},
+steps AS (SELECT *, lead(bad) OVER w AS next_bad, lead(good) OVER w AS next_good FROM cum WINDOW w AS (PARTITION BY model ORDER BY prob DESC))
+SELECT model, prob AS threshold, CAST(cg AS DOUBLE) / gt AS fpr, CAST(cb AS DOUBLE) / bt AS tpr FROM steps
+WHERE bt > 0 AND gt > 0 AND (next_bad IS NULL OR bad * next_good <> good * next_bad)
+UNION ALL
+SELECT model, NULL, 0.0, 0.0 FROM sizes WHERE bt > 0 AND gt > 0"""
+
+GAINS_TABLE = f"""WITH {_CURRENT}, {_ROC},
+deciles AS (SELECT model, CAST((10 * (cb + cg - bad - good)) // (bt + gt) + 1 AS INTEGER) AS decile, CAST(sum(bad + good) AS BIGINT) AS n_accounts,
+                   CAST(sum(bad) AS BIGINT) AS n_bad, max(bt) AS bt, max(gt) AS gt FROM cum GROUP BY ALL)
+SELECT model, decile, n_accounts, n_bad, CAST(n_bad AS DOUBLE) / n_accounts AS bad_rate,
+       CAST(sum(n_bad) OVER (PARTITION BY model ORDER BY decile) AS DOUBLE) / greatest(bt, 1) AS cum_capture,
+       CASE WHEN bt > 0 THEN (CAST(n_bad AS DOUBLE) / n_accounts) / (CAST(bt AS DOUBLE) / (bt + gt)) END AS lift FROM deciles"""
+
+STATUS_ROLL_RATES = "WITH acc AS (SELECT DISTINCT * FROM card_accounts), moves AS (" + " UNION ALL ".join(
+    f"SELECT CAST({m} AS INTEGER) AS from_month, status_{m} AS from_status, status_{m - 1} AS to_status FROM acc" for m in C.MONTHS[1:]) + """)
+, counted AS (SELECT from_month, from_status, to_status, count(*) AS n FROM moves WHERE from_status IS NOT NULL AND to_status IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(n AS DOUBLE) / sum(n) OVER (PARTITION BY from_month, from_status) AS share FROM counted"""
+
+DECLINE_REASONS = f"""WITH {_FEATURES}, {_WOE}, {_SCORES},
+points AS (SELECT w.id, t.model, t.term AS feature, -(50.0 / ln(2.0)) * t.coef * w.woe AS points
+           FROM terms t JOIN account_woe w ON t.term = w.feature || '_WOE' JOIN scores s ON s.id = w.id AND s.model = t.model WHERE s.score < 580),
+placed AS (SELECT *, CAST(row_number() OVER (PARTITION BY id, model ORDER BY points, feature) AS INTEGER) AS rank FROM points WHERE points < 0)
+SELECT id, model, rank, feature, points FROM placed WHERE rank <= 3"""
+
+SCORE_BAND_REPORT = f"""WITH {_FEATURES}, {_WOE}, {_SCORES}
+SELECT s.model, CAST(least(floor(s.score / 50) * 50, 850) AS INTEGER) AS band_low, count(*) AS n_accounts, avg(f.label) AS bad_rate,
+       avg(CAST(s.score >= 580 AS INTEGER)) AS approval_share FROM scores s JOIN feat f USING (id) GROUP BY ALL"""
+
+APPROVAL_FAIRNESS = f"""WITH {_FEATURES}, {_WOE}, {_SCORES}, {_RECODED},
+levels AS (SELECT id, label, 'sex' AS feature, sex_label AS level FROM rec UNION ALL SELECT id, label, 'education', education_label FROM rec
+           UNION ALL SELECT id, label, 'marriage', marriage_label FROM rec),
+shares AS (SELECT s.model, l.feature, l.level, count(*) AS n, avg(s.score) AS mean_score, avg(CAST(s.score >= 580 AS INTEGER)) AS approval_share,
+                  avg(CAST(s.score < 580 AS INTEGER)) FILTER (WHERE l.label = 0) AS good_declined_share
+           FROM levels l JOIN scores s USING (id) WHERE l.level IS NOT NULL GROUP BY ALL)
+SELECT model, feature, level, n, mean_score, approval_share,
+       approval_share / nullif(max(approval_share) OVER (PARTITION BY model, feature), 0) AS approval_ratio, good_declined_share FROM shares"""
+
 REFERENCE_SQL = {
+    "csv_exchange": CSV_EXCHANGE,
+    "thinned_roc_curve": THINNED_ROC_CURVE,
+    "gains_table": GAINS_TABLE,
+    "status_roll_rates": STATUS_ROLL_RATES,
+    "decline_reasons": DECLINE_REASONS,
+    "score_band_report": SCORE_BAND_REPORT,
+    "approval_fairness": APPROVAL_FAIRNESS,
     "derive_features": DERIVE_FEATURES,
     "recode_categories": RECODE_CATEGORIES,
     "one_hot_encode": ONE_HOT_ENCODE,

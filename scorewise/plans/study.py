@@ -236,7 +236,7 @@ class Study:
             scored[0].unionByName(scored[1]).write.partitionBy("split").parquet(self.path("train", "scores"))
             scores = self.test_scores()
             metrics = M.metrics_table(scores)
-            ST.write_manifest(metrics, self.path("train", "metrics_manifest"))
+            ST.write_manifest(ST.keyed_metrics(metrics), self.path("train", "metrics_manifest"))
             M.roc_curve(scores).write.mode("overwrite").parquet(self.path("train", "roc"))
             M.ks_curve(scores).write.mode("overwrite").parquet(self.path("train", "ks"))
             M.confusion_matrix(scores).write.mode("overwrite").parquet(self.path("train", "confusion"))
@@ -252,7 +252,7 @@ class Study:
         return self.scores().where("split = 'test'").drop("split")
 
     def metrics(self) -> DataFrame:
-        return ST.read_manifest(self.spark, self.path("train", "metrics_manifest"), ST.METRICS_MANIFEST_DDL)
+        return ST.metrics_rows(ST.read_manifest(self.spark, self.path("train", "metrics_manifest"), ST.METRICS_MANIFEST_DDL))
 
     def logistic(self):
         return ML.load_logistic(self.path("train", f"models/{LOGISTIC}"))

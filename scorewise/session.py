@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -98,14 +99,9 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def input_fingerprint(spark: SparkSession, paths: list[str], params: dict | None = None) -> str:
-    """A digest of the input files (name, length, modification time) and the job parameters, so
-    that saved state is reused only for the same input."""
-    entries = []
-    for path in paths:
-        fs, p = _jvm_path(spark, path)
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append((str(st.getPath()), int(st.getLen()), int(st.getModificationTime())))
-    blob = json.dumps({"files": sorted(entries), "params": params or {}}, sort_keys=True, default=str)
+    """A digest of the input files (name, length, modification time) and the job parameters, so that saved state is reused only for
+    the same input. Spark lists the files and reads none of them."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    seen = files.select(F.xxhash64("path", "length", "modificationTime").alias("h")).agg(F.count("h"), F.sum(F.col("h").cast("decimal(38,0)"))).first()
+    blob = json.dumps({"files": [str(x) for x in seen], "params": params or {}}, sort_keys=True, default=str)
     return hashlib.sha1(blob.encode("utf-8")).hexdigest()[:16]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
+from .versions import latest_version, next_version
 
 ENCODED_COLUMNS = (
     ("id", "bigint"), ("split", "string"), ("label", "int"),
@@ -24,7 +25,7 @@ SCALED_DDL = ", ".join(f"{n} {t}" for n, t in SCALED_COLUMNS)
 
 FEATURE_MANIFEST_DDL = "numeric_cols array<string>, all_cols array<string>"
 SELECTION_MANIFEST_DDL = "selected_features array<string>, woe_features array<string>, iv_results map<string,double>"
-METRICS_MANIFEST_DDL = "model string, auc double, ks double, ks_threshold double, accuracy double, f1 double"
+METRICS_MANIFEST_DDL = "models map<string, struct<auc: double, ks: double, ks_threshold: double, accuracy: double, f1: double>>"
 
 
 def write_stage(df: DataFrame, path: str, partition_by: str | None = "split") -> None:
@@ -53,6 +54,30 @@ def read_manifest(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     return spark.read.schema(ddl).json(path)
 
 
+def publish_manifest(df: DataFrame, table: str, ddl: str) -> DataFrame:
+    """Writes a new version of a manifest that other jobs find under ``table``, and returns it as read back."""
+    write_manifest(df, next_version(df.sparkSession, table))
+    return published_manifest(df.sparkSession, table, ddl)
+
+
+def published_manifest(spark: SparkSession, table: str, ddl: str) -> DataFrame:
+    """The latest finished version of a manifest."""
+    path = latest_version(spark, table)
+    if path is None:
+        raise FileNotFoundError(f"no manifest was published in {table}")
+    return read_manifest(spark, path, ddl)
+
+
+def keyed_metrics(metrics: DataFrame) -> DataFrame:
+    """One row with the metrics of every model under its name; models are few."""
+    values = F.struct(*[c for c in metrics.columns if c != "model"])
+    return metrics.agg(F.map_from_entries(F.collect_list(F.struct("model", values))).alias("models"))
+
+
+def metrics_rows(manifest: DataFrame) -> DataFrame:
+    return manifest.select(F.explode("models").alias("model", "m")).select("model", "m.*")
+
+
 def feature_manifest(encoded: DataFrame) -> DataFrame:
     """One row: the 27 numeric columns, and those followed by each dummy whose level occurs."""
     present = encoded.agg(*[F.max(F.col(d)).alias(d) for d in C.DUMMY_COLS]).collect()[0]

@@ -18,6 +18,7 @@ from ..operators import scorecard as SC
 from ..operators import woe as W
 from ..session import path_key, work_dir
 from ..sources.tables import distinct_accounts, read_accounts, read_coefficients, table_pattern
+from ..sources.versions import latest_version, next_version
 
 OUTPUT_DDL = "id bigint, score double, approved boolean"
 
@@ -43,15 +44,23 @@ def start_scoring(spark: SparkSession, source: str, model: dict, woe: W.WoeModel
     return query
 
 
+def fixed_bins(spark: SparkSession, base_dir: str, table: str) -> W.WoeModel:
+    """The bins that the stream was first started with; fitted on the accounts at hand and saved when there are none."""
+    if latest_version(spark, table) is None:
+        feats = FT.derive_features(distinct_accounts(read_accounts(spark, base_dir))).persist()
+        _, woe, _ = W.fit_woe(feats)
+        feats.unpersist()
+        woe.coalesce(1).write.parquet(next_version(spark, table))
+    return W.WoeModel.from_table(spark.read.parquet(latest_version(spark, table)))
+
+
 def run_stream_scoring(spark: SparkSession, base_dir: str, model_name: str = "woe_lr_2026a") -> DataFrame:
-    """Fit WOE bins on the whole card_accounts table, then stream that table through the scorecard
-    of ``model_name``; returns the output table. An unknown model is an error."""
+    """Stream card_accounts through the scorecard of ``model_name``, with WOE bins that stay the same when the stream is started
+    again; returns the output table. An unknown model is an error."""
     models = SC.load_models(read_coefficients(spark, base_dir).where(F.col("model") == model_name))
     if model_name not in models:
         raise ValueError(f"no coefficients are saved for the model {model_name!r}")
-    feats = FT.derive_features(distinct_accounts(read_accounts(spark, base_dir))).persist()
-    _, _, woe = W.fit_woe(feats)
-    feats.unpersist()
     root = work_dir(spark, "streams", "scoring", path_key(base_dir), model_name)
+    woe = fixed_bins(spark, base_dir, f"{root}/woe_bins")
     start_scoring(spark, table_pattern(base_dir, "card_accounts"), models[model_name], woe, f"{root}/output", f"{root}/checkpoint")
     return spark.read.schema(OUTPUT_DDL).parquet(f"{root}/output")

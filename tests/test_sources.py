@@ -107,3 +107,25 @@ def test_current_scores_survive_a_stopped_write(spark):
     upsert_current_scores(spark, rows, table)
     os.makedirs(f"{table}/v=00000002/_temporary")
     assert upsert_current_scores(spark, rows.limit(1), table).count() == 5
+
+
+def test_later_jobs_find_published_state(spark, small_dir):
+    from scorewise.operators import models as ML
+    from scorewise.plans import jobs
+    from scorewise.sources.versions import latest_version
+
+    chosen, metrics = jobs.selection_manifest(spark, small_dir).collect(), jobs.metrics_manifest(spark, small_dir).collect()
+    later = spark.newSession()
+    assert ST.published_manifest(later, jobs.published(later, small_dir, "selection_manifest"), ST.SELECTION_MANIFEST_DDL).collect() == chosen
+    found = ST.published_manifest(later, jobs.published(later, small_dir, "metrics_manifest"), ST.METRICS_MANIFEST_DDL)
+    assert sorted(ST.metrics_rows(found).collect()) == sorted(metrics)
+    terms = {r.term: r.coef for r in jobs.fit_logistic(spark, small_dir).collect()}
+    model = ML.load_logistic(f"{latest_version(later, jobs.published(later, small_dir, 'logistic_model'))}/model")
+    assert model.intercept == terms["intercept"]
+
+
+def test_feature_manifest_is_read_back(spark, small_dir):
+    from scorewise.plans import jobs
+
+    row = jobs.feature_manifest(spark, small_dir).first()
+    assert len(row.numeric_cols) == 27 and row.all_cols[:27] == row.numeric_cols and set(row.all_cols[27:]) <= set(jobs.C.DUMMY_COLS)
