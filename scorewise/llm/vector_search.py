@@ -1,31 +1,36 @@
 """Exact top-k search by inner product over an impact-ordered index, read score at a time.
 
-Vectors are turned into whole numbers. The index is cut into blocks of vectors; a block lists, for each component, its vectors in the
-order of that component. For a query, every listed entry has an impact: what it adds to the score beyond the least that the component
-can add. Entries are read in segments of descending impact, over all components together. What is still unread can add no more than
-the next segment's impact per component, so reading stops once only few vectors can be among the best k; those are scored exactly.
+Vectors are turned into whole numbers. The impact of a component is what it has above the least of its block. Impacts are quantised digit by
+digit, and a segment of the index holds one digit of all of them: the first segment the highest digits, the last one the units. For a batch
+of queries a segment is read by one matrix product. What is still unread can add no more, and no less, than the lower digits allow, so reading
+stops as soon as few vectors can be among the best k; those are scored exactly. A block is read in tiles, each with the k-th score found so far.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.llm.common import read_table, saved
+from scorewise.llm.ranked_search import best
 
 K = 20
 #: Steps per unit of a component.
 SCALE = 64
 QUERY_EVERY = 20
 #: Vectors in a block of the index, and queries that a task answers from one block.
-BLOCK_VECTORS, BLOCK_QUERIES = 4096, 2048
-#: Segments of equal impact width; the last ends at the least impact.
-SEGMENTS = 8
-#: Reading stops early when at most this share of a block can still be among the best.
-FEW = 1 / 16
-INDEX = "size long, block long, n long, row binary, vec_id binary, members binary, parts binary"
+BLOCK_VECTORS, BLOCK_QUERIES = 1 << 15, 1024
+#: Vectors and queries of one matrix product.
+TILE_VECTORS, TILE_QUERIES = 4096, 256
+#: Binary places of an impact in a segment.
+DIGIT_BITS = 3
+#: Reading stops early when at most this share of a tile can still be among the best.
+FEW = 1 / 64
+INDEX = "size long, block long, n long, row binary, vec_id binary, parts binary"
 FOUND = "query_row long, query_id long, vec_id long, score long"
 
 
@@ -42,58 +47,61 @@ def matrix(table: pa.Table) -> np.ndarray:
 
 
 def index_block(table: pa.Table) -> pa.Table:
-    """One block of the index: per component the places of its vectors in descending order of that component."""
-    parts = matrix(table)
-    members = np.argsort(-parts, axis=0, kind="stable").T.astype("<u2")
+    """One block of the index."""
     first = table.slice(0, 1)
-    data = {c: table.column(c).to_numpy().astype("<i8").tobytes() for c in ("row", "vec_id")} | {"members": members.tobytes(), "parts": parts.astype("<i8").tobytes()}
+    data = {c: table.column(c).to_numpy() for c in ("row", "vec_id")} | {"parts": matrix(table)}
     return pa.table({"size": first.column("size"), "block": first.column("block"), "n": pa.array([table.num_rows], pa.int64())}
-                    | {c: pa.array([x], pa.binary()) for c, x in data.items()})
-
-
-class Block:
-    """An index block in memory."""
-
-    def __init__(self, row: dict):
-        self.n = row["n"]
-        self.row, self.vec_id = (np.frombuffer(row[c], "<i8") for c in ("row", "vec_id"))
-        self.parts = np.frombuffer(row["parts"], "<i8").reshape(self.n, -1)
-        self.members = np.frombuffer(row["members"], "<u2").reshape(-1, self.n).astype(np.intp)
-        self.ordered = np.take_along_axis(self.parts.T, self.members, axis=1).astype(float)
-
-    def possible(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Places of all vectors that can be among the best k for the query; ties at the last place included."""
-        size = len(query)
-        if self.n <= k or not size:
-            return np.arange(self.n)
-        impact = self.ordered * query[:, None]
-        impact -= np.minimum(impact[:, :1], impact[:, -1:])
-        highest = float(impact.max())
-        rising = query < 0
-        blur = 1e-12 * size * highest
-        total, unread = np.zeros(self.n), np.full(self.n, size)
-        done = np.zeros(size, np.int64)
-        for limit in highest * (1 - np.arange(1, SEGMENTS + 1) / SEGMENTS):
-            until = (impact > limit).sum(axis=1) if limit > 0 else np.full(size, self.n)
-            # A negative query component turns its list around, so its segments are read from the end.
-            spans = [slice(self.n - b, self.n - a) if r else slice(a, b) for a, b, r in zip(done.tolist(), until.tolist(), rising.tolist(), strict=True)]
-            members = np.concatenate([m[s] for m, s in zip(self.members, spans, strict=True)])
-            total += np.bincount(members, np.concatenate([x[s] for x, s in zip(impact, spans, strict=True)]), self.n)
-            unread -= np.bincount(members, minlength=self.n)
-            done = until
-            least = np.partition(total, self.n - k)[self.n - k]
-            able = np.flatnonzero(total + unread * max(limit, 0) >= least - blur)
-            if len(able) <= max(k, FEW * self.n):
-                break
-        return able
-
-    def best(self, own_row: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the best k vectors other than the query's own row; ties go to smaller ids."""
-        able = self.possible(query.astype(float), k + 1)
-        able = able[self.row[able] != own_row]
-        score = (self.parts[able] * query).sum(axis=1)
-        first = np.lexsort((self.vec_id[able], -score))[:k]
-        return self.vec_id[able[first]], score[first]
+                    | {c: pa.array([x.astype("<i8").tobytes()], pa.binary()) for c, x in data.items()})
+
+
+def segments(parts: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
+    """The digits of all impacts, highest first, and the most that the lower digits of one impact can add."""
+    impact = parts - parts.min(axis=0)
+    low = int(impact.max(initial=0)).bit_length()
+    while True:
+        high, low = low, max(0, low - DIGIT_BITS)
+        yield ((impact & ((1 << high) - 1)) >> low << low).astype(float), (1 << low) - 1
+        if not low:
+            return
+
+
+def possible(tile: list[tuple[np.ndarray, int]], base: np.ndarray, queries: np.ndarray, least: np.ndarray, k: int) -> np.ndarray:
+    """Which vectors of a tile can be among the best k of each query, with a score of at least `least`; ties at the last place included."""
+    n = len(tile[0][0])
+    total = np.repeat((queries @ base)[:, None], n, axis=1)
+    rise, fall = np.maximum(queries, 0).sum(axis=1), np.minimum(queries, 0).sum(axis=1)
+    for digits, unread in tile:
+        total += queries @ digits.T
+        floor = least
+        if n > k:
+            floor = np.maximum(floor, np.partition(total, n - k, axis=1)[:, n - k] + unread * fall)
+        # Sums of very large components are rounded.
+        blur = 1e-12 * np.abs(total).max(initial=0)
+        able = total >= (floor - unread * rise - blur)[:, None]
+        if np.count_nonzero(able) <= FEW * able.size:
+            break
+    return able
+
+
+def answer_from(block: dict, rows: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per query (its number), ids and exact scores of the best k vectors of a block other than its own row; ties go to smaller ids."""
+    row, vec_id = (np.frombuffer(block[c], "<i8") for c in ("row", "vec_id"))
+    parts = np.frombuffer(block["parts"], "<i8").reshape(block["n"], -1)
+    found = tuple(np.zeros(0, np.int64) for _ in range(3))
+    least = np.full(len(queries), -np.inf)
+    for at in range(0, len(parts), TILE_VECTORS):
+        here = parts[at:at + TILE_VECTORS]
+        tile, base = list(segments(here)), here.min(axis=0).astype(float)
+        for first in range(0, len(queries), TILE_QUERIES):
+            asked = slice(first, first + TILE_QUERIES)
+            query, place = np.nonzero(possible(tile, base, queries[asked].astype(float), least[asked], k + 1))
+            other = row[at + place] != rows[first + query]
+            query, place = first + query[other], place[other]
+            new = query, vec_id[at + place], np.einsum("ij,ij->i", queries[query], here[place])
+            found = best(*(np.concatenate(pair) for pair in zip(found, new, strict=True)), k)
+        full = np.flatnonzero(np.bincount(found[0], minlength=len(queries)) == k)
+        least[full] = found[2][np.searchsorted(found[0], full, side="right") - 1]
+    return found
 
 
 def search(vectors: DataFrame, is_query: str, k: int = K, scale: int = SCALE) -> DataFrame:
@@ -109,14 +117,12 @@ def search(vectors: DataFrame, is_query: str, k: int = K, scale: int = SCALE) ->
     index = saved(rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("long")).groupBy("size", "block").applyInArrow(index_block, INDEX), "vector-index")
 
     def answer(index: pa.Table, asked: pa.Table) -> pa.Table:
-        found: list[tuple] = []
+        found = [np.zeros(0, np.int64)] * 4
         if index.num_rows and asked.num_rows:
-            block = Block(index.to_pylist()[0])
-            for row, vec_id, query in zip(asked.column("row").to_pylist(), asked.column("vec_id").to_pylist(), matrix(asked), strict=True):
-                ids, scores = block.best(row, query, k)
-                found.append((np.full(len(ids), row), np.full(len(ids), vec_id), ids, scores))
-        columns = [np.concatenate(c) for c in zip(*found, strict=True)] if found else [np.zeros(0, np.int64)] * 4
-        return pa.table([pa.array(c, pa.int64()) for c in columns], names=["query_row", "query_id", "vec_id", "score"])
+            rows, ids = (asked.column(c).to_numpy() for c in ("row", "vec_id"))
+            query, vec_id, score = answer_from(index.to_pylist()[0], rows, matrix(asked), k)
+            found = [rows[query], ids[query], vec_id, score]
+        return pa.table([pa.array(c, pa.int64()) for c in found], names=["query_row", "query_id", "vec_id", "score"])
 
     # Every block meets every part of the queries once.
     dealt = queries.select("*", F.pmod(F.xxhash64("row", F.lit(1)), F.lit(parts)).cast("long").alias("part"), F.explode(F.expr(f"sequence(0L, {blocks - 1}L)")).alias("block"))

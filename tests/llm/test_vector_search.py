@@ -33,6 +33,7 @@ def answers(df):
 def test_finds_what_scoring_all_vectors_finds(spark, small_dir, monkeypatch, block):
     monkeypatch.setattr(vector_search, "BLOCK_VECTORS", block)
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 4)
+    monkeypatch.setattr(vector_search, "TILE_VECTORS", 50)
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{small_dir}/embeddings.parquet").collect()]
     want = brute_force(rows, 20)
     assert {q: [[ranks[i][0] for i in sorted(ranks)]] for q, ranks in answers(nearest_vectors(spark, small_dir)).items()} == want
