@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.llm.byte_tokens import gathered
-from scorewise.llm.common import read_table, saved
+from scorewise.llm.common import map_of, on_map, read_table, saved
 from scorewise.llm.tokens import slices
 from scorewise.llm.words import LOWER, mix, prefix_hashes, span_hashes, text_bytes_of, word_spans
 
@@ -28,9 +28,6 @@ MOST_WORDS, LEAST, BEST = 5, 100, 2000
 HOT = 1 << 20
 #: Suffixes that a task sorts at a time, whole groups more or less.
 SORTED = 1 << 20
-#: Places in a map of words. Words that share a place may be kept or split needlessly, never lost.
-MAP_PLACES = 1 << 23
-MAP_PART = 1 << 15
 #: Bytes of text taken apart at a time, and words whose suffixes are put together; more of them share their leading words in one row.
 TEXT_BYTES, TOGETHER = 4 << 20, 2 << 20
 NO_LANGUAGE = "und"
@@ -82,21 +79,6 @@ def word_counts(docs: DataFrame, least: int) -> DataFrame:
     return counted.groupBy("hash", "lang", "word").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("word").isNull())
 
 
-def map_of(words: DataFrame) -> np.ndarray:
-    """A bit for each place of the map that one of the words has; of fixed size."""
-    place = F.pmod("hash", F.lit(MAP_PLACES)) + 1
-    parts = words.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    out = np.zeros(MAP_PLACES // 8, np.uint8)
-    for r in parts:
-        out[(r.part - 1) * MAP_PART // 8:r.part * MAP_PART // 8] = np.frombuffer(r.bits, np.uint8)
-    return out
-
-
-def on_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(MAP_PLACES - 1)
-    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-
-
 def run_lengths(joined: np.ndarray, most: int) -> np.ndarray:
     """For each place, 1 and the number of joints that follow without a gap, at most `most`."""
     length, going = np.ones(len(joined), np.int64), np.ones(len(joined), bool)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,8 @@ from scorewise.session import work_dir
 
 #: Rows of one group that a single window task numbers.
 ROWS_PER_TASK = 50_000
+#: Places in a map of hashes, a power of two, and those in a part of it that Spark puts together.
+MAP_PLACES, MAP_PART = 1 << 23, 1 << 15
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +54,19 @@ def with_running_totals(df: DataFrame, group: str, key: str, totals: dict[str, s
 def text_bytes(column: str) -> Column:
     """UTF-8 bytes of a text, none for null."""
     return F.coalesce(F.octet_length(column), F.lit(0)).cast("long")
+
+
+def map_of(hashes: DataFrame, places: int = MAP_PLACES) -> np.ndarray:
+    """A bit for each place that a `hash` of the rows has, in a map of fixed size: a filter that may let others through, but loses none."""
+    place = F.pmod("hash", F.lit(places)) + 1
+    parts = hashes.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
+    out = np.zeros(places // 8, np.uint8)
+    for r in parts:
+        out[(r.part - 1) * MAP_PART // 8:r.part * MAP_PART // 8] = np.frombuffer(r.bits, np.uint8)
+    return out
+
+
+def on_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the unsigned hashes have their place on the map."""
+    place = hashes & np.uint64(8 * len(bits) - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)

@@ -15,10 +15,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm.common import read_table, saved
+from scorewise.llm.common import map_of, on_map, read_table, saved
 from scorewise.llm.decontamination import merge_spans
 from scorewise.llm.tokens import slices
 from scorewise.llm.words import (ALPHANUMERIC, BYTE_VALUES, HASHED_BYTES, LOWER, NOT_SPACE, byte_values, mix, prefix_hashes, span_hashes,
@@ -27,6 +28,8 @@ from scorewise.llm.words import (ALPHANUMERIC, BYTE_VALUES, HASHED_BYTES, LOWER,
 WINDOW = 400
 BLOCK = 16
 PLACE = np.uint64((1 << 28) - 1)
+#: Places in the map of repeated anchors, 8 MB.
+CORE_PLACES = 1 << 26
 OTHER_VALUES = byte_values(0x2545F4914F6CDD1D)
 ANCHORS = "row long, low int, size int, place int, core long, key_a long, key_b long"
 BLOCKS = "of_a long, of_b long, n long, low int, size int, core long, key_a long, key_b long"
@@ -84,12 +87,24 @@ def anchors(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarr
     return text[new], start[new], start[last], place[new], core[place[new]].view(np.int64)
 
 
-def _find_anchors(window: int, units: Units):
+def _find_cores(window: int, units: Units):
+    """The hashes of all anchors alone."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in slices(batch, "text", HASHED_BYTES):
+                yield pa.RecordBatch.from_arrays([pa.array(anchors(*units(piece.column("text")), window)[-1])], ["hash"])
+    return find
+
+
+def _find_anchors(window: int, units: Units, repeated: Broadcast):
+    """The windows of the anchors that can occur again, by a map of repeated ones."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in slices(batch, "text", HASHED_BYTES):
                 data, bounds = units(piece.column("text"))
-                text, low, high, place, core = anchors(data, bounds, window)
+                found = anchors(data, bounds, window)
+                again = on_map(repeated.value, found[-1].view(np.uint64))
+                text, low, high, place, core = (x[again] for x in found)
                 row = piece.column("row").to_numpy()[text]
                 columns = [row, (low - bounds[text]).astype(np.int32), (high - low).astype(np.int32), (place - low).astype(np.int32), core,
                            *_keys(data, low, high + window)]
@@ -141,6 +156,17 @@ def _split(window: int, step: int, unit: type):
     return split
 
 
+def _texts_of(texts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The texts whose `row` is chosen, and few others: whole texts are not shuffled only to find that nobody asked for them."""
+    wanted = texts.sparkSession.sparkContext.broadcast(map_of(chosen.select(F.col("row").alias("hash"))))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(on_map(wanted.value, batch.column("row").to_numpy().view(np.uint64))))
+
+    return texts.mapInArrow(keep, "row long, text string")
+
+
 def _undecided(groups: DataFrame, name: str) -> DataFrame:
     """Groups whose core also stands in another group: their windows may repeat there."""
     shared = saved(groups.groupBy("core").agg(F.count("*").alias("groups")).where("groups > 1").select("core"), name)
@@ -153,13 +179,16 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, in_words: bool = Fals
     With `in_words`, `window` and `spans` count words instead of bytes.
     """
     units, unit = (word_hashes_of, np.uint64) if in_words else (text_bytes_of, np.uint8)
-    found = saved(texts.select("row", "text").where(F.octet_length("text") >= window).mapInArrow(_find_anchors(window, units), ANCHORS), "anchors")
+    long = texts.select("row", "text").where(F.octet_length("text") >= window)
+    cores = long.select("text").mapInArrow(_find_cores(window, units), "hash long").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+    repeated = texts.sparkSession.sparkContext.broadcast(map_of(cores, CORE_PLACES))
+    found = saved(long.mapInArrow(_find_anchors(window, units, repeated), ANCHORS), "anchors")
     groups = saved(found.groupBy("core", "key_a", "key_b").agg(F.count("*").alias("n"), F.min(F.struct("row", "low", "size", "place")).alias("one")), "anchor-groups")
     whole = groups.where("n > 1").select(F.col("key_a").alias("of_a"), F.col("key_b").alias("of_b"), F.lit(0).alias("low"), F.col("one.size").alias("size"))
 
     chosen = saved(_undecided(groups, "shared-anchors").select("one.row", F.struct("key_a", "key_b", "n", "one.low", "one.size", "one.place").alias("c"))
                    .groupBy("row").agg(F.collect_list("c").alias("chosen")), "chosen-anchors")
-    contexts = saved(texts.select("row", "text").join(chosen, "row").dropDuplicates(["row"]).select("text", "chosen").mapInArrow(
+    contexts = saved(_texts_of(long, chosen).join(chosen, "row").dropDuplicates(["row"]).select("text", "chosen").mapInArrow(
         _cut_contexts(window, units), "of_a long, of_b long, n long, place int, bytes binary"), "contexts")
     ranged = contexts.withColumns({"low": F.lit(0), "high": (F.octet_length("bytes") / np.dtype(unit).itemsize - window).cast("int")})
     blocks = saved(ranged.mapInArrow(_split(window, BLOCK, unit), BLOCKS), "blocks")
