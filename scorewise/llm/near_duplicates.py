@@ -4,9 +4,9 @@ One permutation spreads the shingles over a circle of 2**32 places; a second one
 gives all coordinates of a signature. Coordinates are banded, and documents that agree in a band are candidates.
 With 32 bands of 4, a pair at a similarity of 0.75 is missed with a chance of 5 in a million.
 
-Documents with equal sets are one class. Within a bucket, classes are compared with a few pivots, not with each other:
-a pivot that was compared with all others leaves the bucket, and a bucket is done when all it holds is connected. The number of
-pivots grows from round to round, so that every pair of a bucket is either confirmed, refuted or already connected.
+Documents with equal sets are one class. Within a bucket, classes are compared with one pivot, not with each other, and a bucket is
+done when all it holds is connected. Classes of other buckets are compared where they share one of their rarest shingles, as any two
+sets that are similar enough do, so every pair of a bucket is either confirmed, refuted or already connected.
 """
 
 from __future__ import annotations
@@ -132,33 +132,48 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("both") * 100 >= percent * (F.size("set_a") + F.size("set_b") - F.col("both"))).select("a", "b"))
 
 
+def _rare_pairs(classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of `classes` (`node`, `n_shingles`, `component`) from different components that can be links, by their rarest shingles.
+
+    Shingles are put in one order, rare ones first. Two sets that share enough must share one of the few that come first in each: as many as
+    may be missing from the other, and one more. Shingles that only one component holds need no look.
+    """
+    held = classes.join(sets, "node").select("node", "component", "n_shingles", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count("*").alias("holders"), (F.min("component") < F.max("component")).alias("apart")).where("holders > 1")
+    listed = F.sort_array(F.collect_list(F.struct("holders", "shingle", "apart"))).alias("common")
+    ordered = held.join(saved(common, "common-shingles"), "shingle").groupBy("node", "component", "n_shingles").agg(listed)
+    ordered = ordered.withColumn("own", F.col("n_shingles") - F.size("common"))
+    first = F.expr(f"slice(common, 1, int(greatest(0, n_shingles - ({percent} * n_shingles + 99) div 100 + 1 - own)))")
+    entries = saved(ordered.select("node", "component", F.col("n_shingles").alias("size"), "own", F.posexplode(first).alias("at", "c")).where("c.apart")
+                    .select("node", "component", "size", (F.col("own") + F.col("at")).alias("at"), "c.shingle"), "rare-shingles")
+    x, y = (entries.select("shingle", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "size", "at")]) for side in "xy")
+    shared = f"({percent} * (size_x + size_y) + {99 + percent}) div {100 + percent}"
+    pairs = x.join(y, "shingle").where(f"component_x < component_y AND at_x <= size_x - {shared} AND at_y <= size_y - {shared}")
+    return pairs.select(F.greatest("node_x", "node_y").alias("a"), F.least("node_x", "node_y").alias("b")).distinct()
+
+
 def link_classes(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame | None:
     """Each linked class (`node`) with the smallest node it reaches as `component`; None without links."""
     entries = classes.select("node", "n_shingles", F.explode("bands").alias("bucket"))
     shared = saved(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket"), "shared-buckets")
-    entries = saved(entries.join(shared, "bucket", "left_semi").withColumn("component", F.col("node")), "bucket-entries")
+    entries = saved(entries.join(shared, "bucket", "left_semi"), "bucket-entries")
+    if entries.isEmpty():
+        return None
     sets = saved(_sets_of(docs, classes.join(entries.select("node").distinct(), "node", "left_semi")), "shingle-sets")
-    links, components, pivots_per_bucket = None, None, 1
-    while not entries.isEmpty():
-        part = F.pmod(F.xxhash64("node"), F.lit(pivots_per_bucket))
-        pivots = saved(entries.groupBy("bucket", part.alias("part")).agg(F.min(F.struct(F.xxhash64("node", F.lit(1)), "node", "component", "n_shingles")).alias("p"))
-                       .select("bucket", F.col("p.node").alias("pivot"), F.col("p.component").alias("of"), F.col("p.n_shingles").alias("size")), "pivots")
-        near = entries.join(pivots, "bucket").where(
-            (F.col("component") != F.col("of")) & (100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")))
-        pairs = saved(near.select(F.least("node", "pivot").alias("b"), F.greatest("node", "pivot").alias("a")).distinct(), "pairs")
-        found = saved(_confirmed(pairs, sets, percent), "links")
-        rest = entries.join(pivots.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
-        if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            components = saved(connected_components(links), "components")
-        if components is not None:
-            rest = saved(rest.drop("component"), "rest").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        rest = saved(rest.select("node", "n_shingles", "bucket", "component"), "rest")
-        # A pivot has met all others of its bucket, so only what is left and still apart needs another round.
-        apart = saved(rest.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket"), "apart")
-        entries = saved(rest.join(apart, "bucket", "left_semi"), "bucket-entries")
-        pivots_per_bucket *= 8
-    return components
+    pivots = entries.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("node", F.lit(1)), "node", "n_shingles")).alias("p")).select(
+        "bucket", F.col("p.node").alias("pivot"), F.col("p.n_shingles").alias("size"))
+    near = entries.join(pivots, "bucket").where((F.col("node") != F.col("pivot")) & (100 * F.least("n_shingles", "size") >= percent * F.greatest("n_shingles", "size")))
+    pairs = saved(near.select(F.least("node", "pivot").alias("b"), F.greatest("node", "pivot").alias("a")).distinct(), "pairs")
+    links = saved(_confirmed(pairs, sets, percent), "links")
+    joined = entries.withColumn("component", F.col("node"))
+    if not links.isEmpty():
+        joined = entries.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = saved(joined, "entries-in-components")
+    # Only classes of buckets that hold several components can have links that no pivot has shown.
+    apart = joined.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("bucket")
+    still_open = saved(joined.join(apart, "bucket", "left_semi").select("node", "n_shingles", "component").distinct(), "open-classes")
+    links = saved(links.unionByName(_confirmed(_rare_pairs(still_open, sets, percent), sets, percent)), "all-links")
+    return None if links.isEmpty() else connected_components(links)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
