@@ -71,6 +71,15 @@ def load_map(spark: SparkSession, folder: str, version: int | None = None) -> Da
     return versions.where(F.col("version") == version).select("slot", "shard")
 
 
+def rebalance(rows: DataFrame, folder: str, shards: int) -> DataFrame:
+    """Edits the latest map in `folder` for the bytes that `rows` (`slot`, `size`) now hold and for `shards` shards, and stores it as the next version."""
+    spark = rows.sparkSession
+    version = spark.read.schema("slot int, shard int, version int").parquet(folder).agg(F.max("version")).first()[0]
+    current = [r["shard"] for r in load_map(spark, folder, version).orderBy("slot").collect()]
+    save_map(spark, folder, version + 1, rebalanced_map(current, slot_bytes(rows, len(current)), shards))
+    return load_map(spark, folder, version + 1)
+
+
 def assign_shards(rows: DataFrame, slot_map: DataFrame, order: list[str]) -> DataFrame:
     """Gives rows with `slot` their shard and their gapless position in it.
 
@@ -86,7 +95,8 @@ def assign_shards(rows: DataFrame, slot_map: DataFrame, order: list[str]) -> Dat
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Spreads all documents over the shards so that the shards hold nearly equal bytes.
 
-    The slot is a hash of the id and the text, so that rows without an id, or with the same one, still spread.
+    The slot is a hash of the id and the text, so that rows without an id, or with the same one, still spread; rows that are equal
+    in both share a slot. Null and empty texts take RECORD_BYTES.
     """
     rows = read_table(spark, folder, "documents").select(
         "doc_id", (text_bytes("text") + RECORD_BYTES).alias("size"), F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))).alias("text_crc32"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from functools import lru_cache
 
@@ -15,8 +16,8 @@ REMEMBERED_WORDS = 600_000
 #: Rows of texts encoded at a time hold about so many bytes; a single longer text is taken whole.
 SLICE_BYTES = 16 << 20
 PROBE = "Don't STOP: it's 42 über-cafés, they'll say (Naïve)... e.g. x2y\tend!\n\nÉté?! «it''s», <|endoftext|>"
-#: Letters that no following letter changes: ASCII and the composed Latin ones.
-LATIN = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{24F}"
+#: Letters that no following letter changes: ASCII and the composed Latin ones, but for U+0130, whose lower case is a letter and a mark.
+LATIN = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}"
 #: Marks at the end of a word, which tokenizers take apart from the letter or digit before them.
 MARKS = "".join(c for c in string.punctuation if c != "'")
 
@@ -37,7 +38,7 @@ class WordEncoder:
     """Encodes texts word by word, with the ids that encoding them whole would give.
 
     For tokenizers that drop white space, never join across it, ignore case, and take runs of letters apart from the
-    marks that follow; any other is refused. Special tokens written out in a text count as ordinary text.
+    marks that follow; any other is refused. Special tokens written out in a text get their own ids, as is the tokenizers' default.
     """
 
     def __init__(self, path: str):
@@ -45,7 +46,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Never matches if there are no special tokens.
+        self.special = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or "$."
         self.id_type = np.uint16 if self.tokenizer.get_vocab_size() < 1 << 16 else np.uint32
         self.letters = _Letters(self.tokenizer)
         self._forget()
@@ -99,12 +101,14 @@ class WordEncoder:
         if not len(words):
             return self.pool[:0], np.zeros(1, np.int64)
         stems = pc.ascii_rtrim(words, MARKS)
-        split = pc.match_substring_regex(stems, f"[0-9{LATIN}]$")
+        special = pc.match_substring_regex(words, self.special)
+        split = pc.and_not(pc.match_substring_regex(stems, f"[0-9{LATIN}]$"), special)
         stem_bytes = pc.if_else(split, pc.binary_length(stems), pc.binary_length(words)).to_numpy(zero_copy_only=False)
         offsets = np.frombuffer(words.buffers()[1], np.int32)[: len(words) + 1]
         cuts = np.append(np.column_stack([offsets[:-1], offsets[:-1] + stem_bytes]).ravel(), offsets[-1]).astype(np.int32)
         parts = pa.StringArray.from_buffers(2 * len(words), pa.py_buffer(cuts), words.buffers()[2])
-        number = self._numbers(pc.if_else(pc.string_is_ascii(parts), pc.ascii_lower(parts), parts))
+        lower = pc.and_not(pc.string_is_ascii(parts), pa.array(np.repeat(special.to_numpy(zero_copy_only=False), 2)))
+        number = self._numbers(pc.if_else(lower, pc.ascii_lower(parts), parts))
         length = np.diff(self.starts)[number]
         before = np.concatenate([[0], np.cumsum(length)])
         return self.pool[np.repeat(self.starts[number] - before[:-1], length) + np.arange(before[-1])], before[::2]
