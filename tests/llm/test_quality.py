@@ -19,6 +19,21 @@ def test_separates_documents_it_was_not_fitted_on(spark):
     assert (ranks[scored.good].sum() - len(good) * (len(good) + 1) / 2) / (len(good) * len(poor)) > 0.93
 
 
+def test_words_of_unlabelled_documents_are_learned(spark):
+    """Made-up rows: the source tells the quality, and two words of the same letters occur in no labelled document."""
+    rows, labels = [], []
+    for i in range(1500):
+        good, labelled = i % 2 == 0, i < 300
+        word = ("fine" if good else "junk") if labelled else ("stale" if good else "least")
+        rows.append((i, f"{word} a{i % 7} b{i % 11}", "en", "good.org" if good else "poor.org", 20, None))
+        if labelled:
+            labels.append((i, good))
+    rows += [(9000, "stale a1 b2", None, None, None, None), (9001, "least a1 b2", None, None, None, None)]
+    scored = score_quality(spark.createDataFrame(rows, DOCS), spark.createDataFrame(labels, "doc_id long, good boolean"))
+    got = {r.doc_id: r.text_score for r in scored.where("doc_id >= 9000").collect()}
+    assert got[9000] > 0.6 > 0.4 > got[9001]
+
+
 def test_scores_odd_rows(spark, odd_dir):
     assert document_quality(spark, odd_dir).count() == spark.read.parquet(f"{odd_dir}/documents.parquet").count()
 
