@@ -3,8 +3,9 @@
 A plain ``Window.partitionBy(group).orderBy(x)`` sends every row of a group to one task, so a
 feature, a model or a class with billions of rows would be sorted by one executor. Instead:
 
-1. approximate quantiles of the ordering key, one small array per group, split each group into
-   order-preserving buckets of similar size;
+1. approximate quantiles of the ordering key, one small array per group, split each group that has
+   more rows than one task should sort into order-preserving buckets of similar size; any other
+   group is a single bucket;
 2. rows get their bucket through a binary search compiled into the projection (log2 of the bucket
    count comparisons, whole-stage codegen, no Python);
 3. each (group, bucket) is totalled, the few totals are accumulated into per-bucket offsets, and
@@ -22,11 +23,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 128
-# A group with at most this many rows is accumulated by one task with a plain window: sorting a
-# million small rows is cheap, and it saves the bucketing jobs. Larger groups are bucketed.
+# Rows that one task sorts at ease. Only groups with more are split, so the edges that reach the
+# driver, and the offsets that are broadcast, each stand for a share of over a million rows.
 SMALL_GROUP_ROWS = 1_000_000
-# Fitted bucket edges reach the driver only for at most this many groups; beyond it the groups are
-# many and small enough that a window per group is already balanced.
+# Medians are returned through the driver, one row per group, for at most this many groups.
 MAX_GROUPS = 4096
 EDGE_ACCURACY = 2000
 
@@ -58,8 +58,8 @@ def running_totals(
     including this row, in the order of ``order_col`` (then ``tiebreak``). ``order_col`` must be
     numeric and non-null; rows equal in (group, order_col, tiebreak) should have been aggregated.
 
-    ``max_group_rows`` is the row count of the largest group when the caller knows it; otherwise it
-    is measured. Groups proven small take a plain window; larger ones are bucketed."""
+    ``max_group_rows`` is the row count of the largest group when the caller knows it, which saves
+    looking for groups to split. However many groups there are, each large one is split."""
     group_cols = list(group_cols)
     spark = df.sparkSession
     key = F.col(order_col).cast("double")
@@ -67,34 +67,28 @@ def running_totals(
     order = [F.col(order_col).desc() if descending else F.col(order_col).asc(), *[F.col(t).asc() for t in tiebreak]]
     out_cols = [F.col(c) for c in df.columns]
 
-    if max_group_rows is None:
-        biggest = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rt_n")).agg(F.max("_rt_n")).collect()[0][0]
-        max_group_rows = int(biggest or 0)
-    if max_group_rows <= SMALL_GROUP_ROWS:
-        w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.select(*out_cols, *[F.sum(c).over(w).alias(f"cum_{c}") for c in sum_cols])
-
-    probs = [i / buckets for i in range(1, buckets)]
-    edges = d.groupBy(*group_cols).agg(F.percentile_approx("_rt_k", probs, EDGE_ACCURACY).alias("_rt_edges"))
-    rows = edges.limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
+    split = []
+    if max_group_rows is None or max_group_rows > SMALL_GROUP_ROWS:
+        probs = [i / buckets for i in range(1, buckets)]
+        edges = d.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_rt_n"), F.percentile_approx("_rt_k", probs, EDGE_ACCURACY).alias("_rt_edges"))
+        edges = edges.where(F.col("_rt_n") > SMALL_GROUP_ROWS).drop("_rt_n")
+        split = edges.collect()
+    if not split:
         w = Window.partitionBy(*group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return d.select(*out_cols, *[F.sum(c).over(w).alias(f"cum_{c}") for c in sum_cols])
 
-    edges_df = spark.createDataFrame(rows, edges.schema)
-    d = (d.join(F.broadcast(edges_df), group_cols, "inner")
+    # A group without edges falls into bucket 0 as a whole.
+    d = (d.join(F.broadcast(spark.createDataFrame(split, edges.schema)), group_cols, "left")
          .withColumn("_rt_b", _bucket_expr("_rt_k", "_rt_edges", buckets - 1))
          .drop("_rt_edges"))
     totals = d.groupBy(*group_cols, "_rt_b").agg(*[F.sum(c).alias(f"_rt_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*group_cols).orderBy("_rt_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*group_cols, "_rt_b",
-                            *[F.coalesce(F.sum(f"_rt_t_{c}").over(before), F.lit(0)).alias(f"_rt_o_{c}")
-                              for c in sum_cols])
-    # offsets has at most MAX_GROUPS * buckets rows, checked above, so it is safe to broadcast.
+    # Nothing comes before bucket 0, so only split groups have offsets.
+    offsets = totals.select(*group_cols, "_rt_b", *[F.sum(f"_rt_t_{c}").over(before).alias(f"_rt_o_{c}") for c in sum_cols]).where("_rt_b > 0")
     within = Window.partitionBy(*group_cols, "_rt_b").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    return (d.join(F.broadcast(offsets), [*group_cols, "_rt_b"], "inner")
-            .select(*out_cols, *[(F.sum(c).over(within) + F.col(f"_rt_o_{c}")).alias(f"cum_{c}") for c in sum_cols]))
+    return (d.join(F.broadcast(offsets), [*group_cols, "_rt_b"], "left")
+            .select(*out_cols, *[(F.sum(c).over(within) + F.coalesce(F.col(f"_rt_o_{c}"), F.lit(0))).alias(f"cum_{c}") for c in sum_cols]))
 
 
 def ordered_parts(df: DataFrame, group_cols: Sequence[str], order_col: str, parts: int = DEFAULT_BUCKETS) -> DataFrame:

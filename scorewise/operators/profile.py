@@ -10,6 +10,8 @@ shuffle serve every column.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -92,27 +94,33 @@ def histogram(values: DataFrame, groups: Sequence[str], value: str = "value", bi
     non-null values, widened by 0.5 each way when constant; bins are [lo, hi), the last also holding
     the maximum; empty bins are kept; density = n / (group values * width).
 
-    The per-group range is one small aggregate (a row per group), broadcast back; the bin index is
-    arithmetic, corrected against the computed edges so it agrees with them exactly."""
+    For groups that are few, such as features by class: their ranges are read first, one row per group,
+    and compiled into the projection, so values are counted where they are read and never joined or
+    shuffled. The bin index is arithmetic, corrected against the computed edges so it agrees with them exactly."""
     groups = list(groups)
     v = values.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_x"))
     rng = v.groupBy(*groups).agg(F.min("_x").alias("_mn"), F.max("_x").alias("_mx"), F.count(F.lit(1)).alias("_m"))
     rng = (rng.withColumn("_lo", F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")))
               .withColumn("_hi", F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")))
               .withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))))
-    # One row per group (features x classes, or models x classes); adaptive execution broadcasts it
-    # when its measured size is small.
+    ranges = rng.where(" AND ".join(f"`{g}` IS NOT NULL" for g in groups)).collect()
+    frame = v.sparkSession.createDataFrame(ranges, rng.schema)
+
     def edge(i: Column) -> Column:
         return F.col("_lo") + i.cast("double") * F.col("_w")
 
-    j = v.join(rng.select(*groups, "_lo", "_w"), groups, "inner")
+    own = F.lit(None).cast("struct<_lo: double, _w: double>")
+    for row in ranges:
+        here = reduce(and_, (F.col(g) == F.lit(row[g]) for g in groups))
+        own = F.when(here, F.struct(F.lit(row["_lo"]).alias("_lo"), F.lit(row["_w"]).alias("_w"))).otherwise(own)
+    j = v.withColumn("_own", own).where("_own IS NOT NULL").select(*groups, "_x", "_own._lo", "_own._w")
     raw = F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")).cast("int") + 1
     j = j.withColumn("_b0", F.least(F.greatest(raw, F.lit(1)), F.lit(bins)))
     b = (F.when((F.col("_b0") > 1) & (F.col("_x") < edge(F.col("_b0") - 1)), F.col("_b0") - 1)
          .when((F.col("_b0") < F.lit(bins)) & (F.col("_x") >= edge(F.col("_b0"))), F.col("_b0") + 1)
          .otherwise(F.col("_b0")))
     counts = j.withColumn("bin", b).groupBy(*groups, "bin").agg(F.count(F.lit(1)).alias("n"))
-    frame = rng.select(*groups, "_lo", "_w", "_m", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    frame = frame.select(*groups, "_lo", "_w", "_m", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = frame.join(counts, [*groups, "bin"], "left")
     return out.select(*groups, "bin",
                       (F.col("_lo") + (F.col("bin") - 1).cast("double") * F.col("_w")).alias("lo"),

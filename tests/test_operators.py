@@ -14,6 +14,7 @@ from scorewise import config as C
 from scorewise.operators import features as FT
 from scorewise.operators import metrics as M
 from scorewise.operators import ordered as O
+from scorewise.operators import profile as PR
 from scorewise.operators import sampling as SA
 from scorewise.operators import scorecard as SC
 from scorewise.operators import validation as VA
@@ -170,6 +171,29 @@ def test_running_totals_bucketed_matches_brute_force(spark, bucketed):
             assert desc[(g, v)] == total
 
 
+def test_running_totals_split_only_large_groups(spark, monkeypatch):
+    """One group of 500 rows among 5,000 groups of one row, with at most 50 rows to a task."""
+    monkeypatch.setattr(O, "SMALL_GROUP_ROWS", 50)
+    df = spark.range(5500).selectExpr("IF(id < 500, -1, id) AS g", "CAST(id * 7 % 500 AS DOUBLE) AS v", "id % 3 AS n")
+    totals = O.running_totals(df, ["g"], "v", ["n"], buckets=16).collect()
+    assert len(totals) == 5500 and all(r["cum_n"] == r["n"] for r in totals if r["g"] >= 0)
+    total = 0
+    for r in sorted((r for r in totals if r["g"] < 0), key=lambda r: r["v"]):
+        total += r["n"]
+        assert r["cum_n"] == total
+
+
+def test_histogram_of_groups(spark):
+    rows = [("a", 0, float(x)) for x in (0, 1, 2, 3, 10)] + [("a", 1, 4.0)] * 3 + [("a", 1, None), ("b", None, 1.0), (None, 0, 1.0)]
+    got = PR.histogram(spark.createDataFrame(rows, "g string, label int, value double"), ["g", "label"], bins=5)
+    # The only join adds empty bins to the counts; values are not joined with their ranges.
+    assert sum("Join" in line for line in got._jdf.queryExecution().executedPlan().toString().splitlines()) == 1
+    found = {(r.g, r.label, r.bin): (r.lo, r.hi, r.n) for r in got.collect()}
+    assert [found["a", 0, b][2] for b in range(1, 6)] == [2, 2, 0, 0, 1] and found["a", 0, 5][:2] == (8.0, 10.0)
+    assert [found["a", 1, b][2] for b in range(1, 6)] == [0, 0, 3, 0, 0] and len(found) == 10
+    assert PR.histogram(spark.createDataFrame([], "g string, label int, value double"), ["g", "label"]).count() == 0
+
+
 def test_exact_medians(spark, bucketed):
     vals = [5.0, 1.0, 3.0, 3.0, 9.0, 2.0, None]
     df = spark.createDataFrame([("a", v) for v in vals] + [("b", 4.0)], "g string, x double")
