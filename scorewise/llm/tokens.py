@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 #: Words a worker remembers before it starts afresh; bounds its memory, not its results.
 REMEMBERED_WORDS = 600_000
 #: Rows of texts encoded at a time hold about so many bytes; a single longer text is taken whole.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 PROBE = "Don't STOP: it's 42 über-cafés, they'll say (Naïve)... e.g. x2y\tend!\n\nÉté?! «it''s», <|endoftext|>"
 #: Letters that no following letter changes: ASCII and the composed Latin ones, but for U+0130, whose lower case is a letter and a mark.
 LATIN = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}"
