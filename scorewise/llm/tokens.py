@@ -12,9 +12,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words a worker remembers before it starts afresh; bounds its memory, not its results.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 400_000
+#: Words given to the tokenizer at a time: what it returns takes about a kilobyte a word.
+WORDS_AT_ONCE = 10_000
 #: Rows of texts encoded at a time hold about so many bytes; a single longer text is taken whole.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 PROBE = "Don't STOP: it's 42 über-cafés, they'll say (Naïve)... e.g. x2y\tend!\n\nÉté?! «it''s», <|endoftext|>"
 #: Letters that no following letter changes: ASCII and the composed Latin ones, but for U+0130, whose lower case is a letter and a mark.
 LATIN = r"A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}"
@@ -72,9 +74,10 @@ class WordEncoder:
         for tokens in map(self.tokenizer.model.tokenize, [w.translate(self.letters) for w in words]):
             sizes.append(len(tokens))
             ids += [t.id for t in tokens]
-        for encoded in self.tokenizer.encode_batch_fast(others, add_special_tokens=False):
-            sizes.append(len(encoded.ids))
-            ids += encoded.ids
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            for encoded in self.tokenizer.encode_batch_fast(others[at:at + WORDS_AT_ONCE], add_special_tokens=False):
+                sizes.append(len(encoded.ids))
+                ids += encoded.ids
         self.known.update(zip(words + others, range(len(self.known), len(self.known) + len(sizes)), strict=True))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.array(sizes, np.int64))])
         self.pool = np.concatenate([self.pool, np.array(ids, self.id_type)])
@@ -83,6 +86,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by `end_id`, and the n+1 bounds of the texts. Null is empty."""
+        pa.default_memory_pool().release_unused()
         lists = pc.ascii_split_whitespace(texts.fill_null(""))
         words = lists.flatten().dictionary_encode()
         if len(self.known) + 2 * len(words.dictionary) > REMEMBERED_WORDS:
