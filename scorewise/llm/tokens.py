@@ -86,7 +86,6 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text closed by `end_id`, and the n+1 bounds of the texts. Null is empty."""
-        pa.default_memory_pool().release_unused()
         lists = pc.ascii_split_whitespace(texts.fill_null(""))
         words = lists.flatten().dictionary_encode()
         if len(self.known) + 2 * len(words.dictionary) > REMEMBERED_WORDS:
@@ -125,11 +124,12 @@ def encoder(path: str) -> WordEncoder:
 
 
 def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES):
-    """Parts of a batch whose texts hold about `most` bytes."""
+    """Parts of a batch whose texts hold about `most` bytes. Memory that Arrow keeps from earlier parts is given back before each."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
     at = 0
     while at < batch.num_rows:
         until = int(np.searchsorted(size, (size[at - 1] if at else 0) + most, side="right"))
+        pa.default_memory_pool().release_unused()
         yield batch.slice(at, max(1, until - at))
         at = max(at + 1, until)
 

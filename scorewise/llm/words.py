@@ -11,7 +11,7 @@ import pyarrow as pa
 BASE = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(BASE, -1, 1 << 64)
 #: Bytes of text hashed at a time; the arrays of hashes take about thirty times as much.
-HASHED_BYTES = 2 << 20
+HASHED_BYTES = 1 << 20
 _powers = {b: np.ones(1, np.uint64) for b in (BASE, INVERSE)}
 
 LOWER = np.arange(256, dtype=np.uint8)
