@@ -146,6 +146,29 @@ def test_quantile_edges_match_numpy(spark, bucketed):
     assert sum(r["n"] for r in bins) == len(vals)
 
 
+def test_quantile_edges_count_few_values_one_by_one(spark, monkeypatch):
+    """Most values lie far from every edge and are counted together; the edges stay exact, also where an estimate misses them."""
+    rng = random.Random(11)
+    xs = [rng.choice([0.0, rng.gauss(0, 1e5)]) for _ in range(20_000)]
+    values = spark.createDataFrame([("x", x) for x in xs] + [("y", float(i % 3)) for i in range(90)] + [("z", 7.0)], "feature string, value double")
+    expected = sorted(set(np.quantile(xs, [i / 5 for i in range(6)]).tolist()))
+    counted = []
+    within = W.counts_within
+
+    def counts_within(*args):
+        counted.append(within(*args).cache())
+        return counted[-1]
+
+    monkeypatch.setattr(W, "counts_within", counts_within)
+    edges, distinct = W.quantile_edges(values, W.n_quantile_bins)
+    assert edges["x"] == pytest.approx(expected, rel=1e-12)
+    assert edges["y"] == pytest.approx([0, 2 / 3, 4 / 3, 2]) and edges["z"] == [7.0] and (distinct["y"], distinct["z"]) == (3, 1)
+    assert counted[0].count() < len(set(xs)) / 10 and counted[0].agg(F.sum("n")).first()[0] == len(xs) + 91
+    spans = W.rank_spans
+    monkeypatch.setattr(W, "rank_spans", lambda stats, ranks: spans(stats, [0, ranks[-1]]))
+    assert W.quantile_edges(values, W.n_quantile_bins)[0] == edges
+
+
 def test_iv_strength_boundaries(spark):
     df = spark.createDataFrame([("a", 0.02), ("b", 0.1), ("c", 0.3), ("d", 0.31)], "feature string, iv double")
     got = {r["feature"]: r["s"] for r in df.select("feature", W.strength(F.col("iv")).alias("s")).collect()}
