@@ -332,3 +332,17 @@ def test_watch_flag(spark):
     df = spark.createDataFrame([(0.8, 0.1), (0.9, 0.3), (0.9, 0.1), (None, 0.1)], "u double, r double")
     got = [r["w"] for r in df.select(SC.watch_flag(F.col("u"), F.col("r")).alias("w")).collect()]
     assert got == [False, False, True, False]
+
+
+def test_bins_take_one_comparison_per_edge(spark):
+    """Bin numbers, counts and WOE agree at edges, between separate bins, outside and for null, in SQL short enough to be compiled."""
+    edges, values = [0.0, 1.0, 2.5, 4.0], [None, -1.0, 0.0, 0.5, 1.0, 1.5, 2.5, 3.0, 4.0, 9.0]
+    bins = [None, None, 1, 1, 1, 2, 2, 3, 3, None]
+    df = spark.createDataFrame([(i, v, i % 2) for i, v in enumerate(values)], "id int, x double, label int")
+    sql = W.bin_of_sql("x", edges)
+    assert [r.b for r in df.select("id", F.expr(sql).alias("b")).orderBy("id").collect()] == bins
+    assert sql.count("<") + sql.count(">") == len(edges)
+    counts = {r.bin: (r.n_samples, r.n_bad) for r in W.bin_counts(df, W.BinEdges({"x": edges}, {"x": 1})).collect()}
+    assert counts == {b: (bins.count(b), sum(i % 2 for i, k in enumerate(bins) if k == b)) for b in (1, 2, 3)}
+    woe = W.WoeModel({"x": [(1, 0.0, 1.0, 0.1), (3, 2.5, 4.0, 0.3)]})
+    assert [r.w for r in df.select("id", woe.woe_expr("x").alias("w")).orderBy("id").collect()] == [0.1 if b == 1 else 0.3 if b == 3 else 0.0 for b in bins]
