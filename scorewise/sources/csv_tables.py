@@ -2,6 +2,7 @@
 
 Null is an empty cell and empty text a quoted empty one. Text is quoted where needed, with quotes doubled, so white space at the ends,
 separators, backslashes and line breaks stay. Other types are written as the text that casts back to the same value, doubles to the last bit.
+Files are gzipped, as numbers take several times their size as text; tools that read CSV open such files as they are.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def write_csv(df: DataFrame, table: str) -> str:
         raise ValueError(f"CSV cells hold single values; these columns do not: {', '.join(nested)}")
     path = next_version(df.sparkSession, table)
     cells = df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
-    cells.write.options(**FORMAT, nullValue="", emptyValue='""', maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    cells.write.options(**FORMAT, nullValue="", emptyValue='""', compression="gzip", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     return path
 
 

@@ -96,3 +96,11 @@ def test_thinned_curve(spark, parts):
         kept = [x for i, x in enumerate(full) if i in (0, len(full) - 1)
                 or (x[1] - full[i - 1][1]) * (full[i + 1][2] - x[2]) != (x[2] - full[i - 1][2]) * (full[i + 1][1] - x[1])]
         assert got[model] == {(p, x / g, y / b) for p, x, y in kept}
+
+
+def test_csv_files_are_compressed(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "id / 7D AS x")
+    assert exchange(rows, str(tmp_path / "t")).count() == 20_000
+    files = list(tmp_path.rglob("part-*"))
+    text = sum(len(f"{r.id},{r.x}\n") for r in rows.collect())
+    assert files and sum(f.stat().st_size for f in files) < text / 2
