@@ -169,6 +169,24 @@ def test_quantile_edges_count_few_values_one_by_one(spark, monkeypatch):
     assert W.quantile_edges(values, W.n_quantile_bins)[0] == edges
 
 
+def test_column_edges_are_exact_for_any_draw(spark, monkeypatch):
+    """A small draw tells where the edges lie; the edges are those of all values, and most values are never shuffled."""
+    monkeypatch.setattr(W, "DRAWN_ROWS", 4000)
+    monkeypatch.setattr(W, "FEW_VALUES", 100)
+    rng = random.Random(5)
+    rows = [(rng.gauss(0, 1e5), rng.choice([0.0, 0.0, rng.expovariate(1e-3), None]), float(rng.randint(0, 30)), None) for _ in range(30_000)]
+    df = spark.createDataFrame(rows, "wide double, zeros double, few double, empty double")
+    counted = []
+    within = W.counts_within
+    monkeypatch.setattr(W, "counts_within", lambda *args: counted.append(within(*args)) or counted[-1])
+    edges, distinct = W.column_edges(df, W.n_quantile_bins)
+    for i, name in enumerate(["wide", "zeros", "few"]):
+        values = [r[i] for r in rows if r[i] is not None]
+        assert edges[name] == pytest.approx(sorted(set(np.quantile(values, [k / 5 for k in range(6)]).tolist())), rel=1e-12)
+    assert distinct["few"] == 31 and "empty" not in edges
+    assert counted[0].where("feature = 'wide'").count() < len(rows) / 3
+
+
 def test_iv_strength_boundaries(spark):
     df = spark.createDataFrame([("a", 0.02), ("b", 0.1), ("c", 0.3), ("d", 0.31)], "feature string, iv double")
     got = {r["feature"]: r["s"] for r in df.select("feature", W.strength(F.col("iv")).alias("s")).collect()}
