@@ -82,6 +82,12 @@ def test_roundtrip_is_exact(spark, study):
     assert rows.select("model").distinct().count() == 2
 
 
+def test_woe_columns_are_compiled_apart_from_the_inputs_of_the_trees(study):
+    plan = model_roundtrip(study)._jdf.queryExecution().optimizedPlan().toString()
+    after, before = plan.split("ArrowEvalPython")
+    assert "CASE WHEN" in after and "CASE WHEN" not in before
+
+
 def test_explanations(spark, study):
     imp = study.table("explain", "tree_importance").collect()
     assert len(imp) == 15 and sum(r["importance"] for r in imp) <= 1 + 1e-9
